@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..operators import listings, reports
 from ..sources.tables import Tables
 
 
@@ -40,3 +40,44 @@ def banker_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 def admin_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.admin_overview(t.users, t.payments)
+
+
+
+def user_recent_payments(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
+    return listings.user_recent_payments(Tables(spark, base_dir).payments, limit)
+
+
+def payment_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return listings.payment_listings(t.users, t.payments)
+
+
+def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listings.review_queue(Tables(spark, base_dir).payments)
+
+
+def large_payment_review(spark: SparkSession, base_dir: str,
+                         threshold_cents: int = listings.MANUAL_REVIEW_THRESHOLD_CENTS) -> DataFrame:
+    return listings.large_payment_review(Tables(spark, base_dir).payments, threshold_cents)
+
+
+def decision_history(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
+    return listings.decision_history(Tables(spark, base_dir).payments, limit)
+
+
+def user_audit(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
+    return listings.user_audit(Tables(spark, base_dir).audit_log, limit)
+
+
+def recent_audit(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
+    return listings.recent_audit(Tables(spark, base_dir).audit_log, limit)
+
+
+def user_search(spark: SparkSession, base_dir: str, q: str = "", role: str = "",
+                limit=None) -> DataFrame:
+    return listings.user_search(Tables(spark, base_dir).users, q, role, limit)
+
+
+def client_histories(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return listings.client_histories(t.users, t.payments, t.audit_log, limit)
