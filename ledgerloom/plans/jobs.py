@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import listings, reports
+from ..operators import access, listings, quality, reports, telemetry
 from ..sources.tables import Tables
 
 
@@ -81,3 +81,63 @@ def user_search(spark: SparkSession, base_dir: str, q: str = "", role: str = "",
 def client_histories(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
     t = Tables(spark, base_dir)
     return listings.client_histories(t.users, t.payments, t.audit_log, limit)
+
+
+def request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.request_counts(Tables(spark, base_dir).request_log)
+
+
+def request_rates_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.request_rates_by_route(Tables(spark, base_dir).request_log)
+
+
+def load_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.load_test_report(Tables(spark, base_dir).load_results)
+
+
+def processing_wait(spark: SparkSession, base_dir: str,
+                    timeout_s: int = telemetry.DEFAULT_WAIT_TIMEOUT_S) -> DataFrame:
+    return telemetry.processing_wait(Tables(spark, base_dir).payments, timeout_s)
+
+
+def approx_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.approx_latency_percentiles(Tables(spark, base_dir).load_results)
+
+
+def approx_processing_wait(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.approx_processing_wait(Tables(spark, base_dir).payments)
+
+
+def request_authorization(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return access.request_authorization_report(t.request_log, t.users)
+
+
+def access_denials_by_caller(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return access.access_denials_by_caller(t.request_log, t.users)
+
+
+def caller_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return access.caller_lookup(t.request_log, t.users)
+
+
+def payment_visibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return access.payment_visibility(t.request_log, t.users, t.payments)
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.constraint_violations(t.users, t.payments, t.audit_log)
+
+
+def audit_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.audit_reconciliation(t.payments, t.audit_log)
+
+
+def limit_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.limit_breaches(t.payments, t.users)

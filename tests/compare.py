@@ -37,8 +37,6 @@ def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and all(isinstance(x, tuple) and len(x) == 2 and not isinstance(x[0], tuple) for x in v) and False:
-            return tuple(norm(x) for x in v)
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
@@ -67,8 +65,10 @@ def _duck_value(x):
     # DuckDB returns MAP values as dicts and STRUCT values as dicts too.
     if isinstance(x, dict) and set(x) == {"key", "value"}:
         return dict(zip(x["key"], x["value"]))
-    if isinstance(x, dict):
+    if isinstance(x, dict) and all(isinstance(k, str) for k in x):
         return tuple(_duck_value(v) for v in x.values())
+    if isinstance(x, dict):
+        return {k: _duck_value(v) for k, v in x.items()}
     if isinstance(x, list):
         return [_duck_value(v) for v in x]
     return x
