@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (access, intake, lifecycle, listings, processor, quality, queue, reports,
-                         telemetry)
+                         telemetry, timeseries)
 from ..sources.tables import Tables
 
 
@@ -210,3 +210,51 @@ def registration_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return intake.payment_intake(t.payment_requests, t.users, t.payments)
+
+
+def series_at_step(spark: SparkSession, base_dir: str, metric: str = timeseries.HTTP_REQUESTS,
+                   matchers=(), step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.series_at_step(Tables(spark, base_dir).metric_samples, metric, matchers, step_s)
+
+
+def gauge_sums(spark: SparkSession, base_dir: str, metric: str = "up", matchers=(),
+               by=("job",), step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.gauge_sums(Tables(spark, base_dir).metric_samples, metric, matchers, by, step_s)
+
+
+def counter_rates(spark: SparkSession, base_dir: str, metric: str = timeseries.HTTP_REQUESTS,
+                  matchers=(), step_s: int = timeseries.DEFAULT_STEP_S,
+                  range_s: int = timeseries.DEFAULT_RANGE_S) -> DataFrame:
+    return timeseries.counter_rates(Tables(spark, base_dir).metric_samples, metric, matchers, step_s, range_s)
+
+
+def rate_sums(spark: SparkSession, base_dir: str, metric: str = timeseries.HTTP_REQUESTS, matchers=(),
+              by=("path", "status"), step_s: int = timeseries.DEFAULT_STEP_S,
+              range_s: int = timeseries.DEFAULT_RANGE_S) -> DataFrame:
+    return timeseries.rate_sums(Tables(spark, base_dir).metric_samples, metric, matchers, by, step_s, range_s)
+
+
+def http_error_rate(spark: SparkSession, base_dir: str, step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.http_error_rate(Tables(spark, base_dir).metric_samples, step_s)
+
+
+def cpu_utilisation(spark: SparkSession, base_dir: str, step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.cpu_utilisation(Tables(spark, base_dir).metric_samples, step_s)
+
+
+def memory_in_use(spark: SparkSession, base_dir: str, step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.memory_in_use(Tables(spark, base_dir).metric_samples, step_s)
+
+
+def latest_values(spark: SparkSession, base_dir: str, range_end=None, range_start=None) -> DataFrame:
+    return timeseries.latest_values(Tables(spark, base_dir).metric_samples, range_end, range_start)
+
+
+def metric_threshold_alerts(spark: SparkSession, base_dir: str,
+                            step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.metric_threshold_alerts(Tables(spark, base_dir).metric_samples, step_s)
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str, range_start=None, range_end=None,
+                      step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+    return timeseries.dashboard_refresh(Tables(spark, base_dir).metric_samples, range_start, range_end, step_s)
