@@ -126,8 +126,11 @@ def judge_signups(signup_requests: DataFrame, users: DataFrame,
     accepted = accepted.select(F.col("seq").alias("a_seq"),
                                (F.coalesce(F.col("base_id"), F.lit(0)) + F.col("n_new")).alias("user_id"))
     out = d.join(accepted, F.col("seq") == F.col("a_seq"), "left")
+    # Only an opaque hash of the password leaves this function.
+    pw_hash = F.when(F.col("password").isNotNull(),
+                     F.sha2(F.concat(F.lit("ledgerloom:"), F.col("password")), 256))
     return out.select("seq", "ts", "channel", "outcome", "user_id", "email", "role", "full_name",
-                      "phone", "password", "balance")
+                      "phone", pw_hash.alias("password_hash"), "balance")
 
 
 def registration_intake(signup_requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def accepted_users(judged: DataFrame) -> DataFrame:
     acc = judged.where(F.col("outcome") == "accepted")
     return acc.select(
         F.col("user_id").alias("id"), "email",
-        F.sha2(F.concat(F.lit("ledgerloom:"), F.col("password")), 256).alias("password_hash"),
+        "password_hash",
         "full_name", F.nullif(F.col("phone"), F.lit("")).alias("phone"), "role",
         F.col("balance").alias("balance_cents"),
         F.lit(DEFAULT_DAILY_LIMIT_CENTS).cast("long").alias("daily_limit_cents"),
