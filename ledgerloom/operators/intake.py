@@ -130,7 +130,7 @@ def judge_signups(signup_requests: DataFrame, users: DataFrame,
     pw_hash = F.when(F.col("password").isNotNull(),
                      F.sha2(F.concat(F.lit("ledgerloom:"), F.col("password")), 256))
     return out.select("seq", "ts", "channel", "outcome", "user_id", "email", "role", "full_name",
-                      "phone", pw_hash.alias("password_hash"), "balance")
+                      "phone", pw_hash.alias("password_hash"), "balance", "malformed")
 
 
 def registration_intake(signup_requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -184,7 +184,8 @@ def judge_payments(payment_requests: DataFrame, users: DataFrame, payments: Data
                                (F.coalesce("base_id", F.lit(0)) + F.col("n_new")).alias("payment_id"))
     out = d.join(accepted, F.col("seq") == F.col("a_seq"), "left")
     return out.select("seq", "ts", "outcome", "payment_id", F.col("caller_id").alias("sender_id"),
-                      "recipient_id", F.col("amount").alias("amount_cents"), "payment_type", "description")
+                      "recipient_id", F.col("amount").alias("amount_cents"), "payment_type", "description",
+                      "malformed")
 
 
 def payment_intake(payment_requests: DataFrame, users: DataFrame, payments: DataFrame) -> DataFrame:

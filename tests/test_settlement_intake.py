@@ -172,3 +172,12 @@ def test_settlement_rounds_model(spark):
     got = {r.payment_id: (r.attempts, r.final, r.status, r.fraud_score, r.reason)
            for r in jobs.settlement_rounds(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("where,base", BASES, ids=[b[0] for b in BASES])
+def test_request_build_matches_sql(spark, where, base):
+    from ledgerloom.operators import processor
+
+    from .compare import assert_same
+    base = base()
+    assert_same(jobs.processor_request_build(spark, base), processor.PROCESSOR_REQUEST_BUILD_SQL, base)
