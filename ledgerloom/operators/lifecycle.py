@@ -5,14 +5,14 @@ of a payment (classified processor results and staff decisions) are taken
 in arrival order ``(ts, seq)``.  An event applies while no earlier event
 had a terminal status, so the last applied event is the first terminal one
 if there is any, else the last result.  That makes the fold two
-aggregations per payment -- the first terminal event, then the last
-non-terminal result before it -- with partial aggregation before each
-shuffle, instead of a sequential replay.
+computations per payment -- the first terminal event, then the last
+non-terminal result before it -- on one shuffle by payment, instead of a
+sequential replay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import empty_as_null, utc_day
@@ -69,16 +69,21 @@ def fold_changes(events: DataFrame, payments: DataFrame) -> DataFrame:
     """Per changed payment: the fields its applied events set.
 
     ``events`` must have ``EVENT_COLUMNS``.  Events of payments not stored as
-    PENDING are ignored.
+    PENDING are ignored.  The events are shuffled once by payment; the
+    first terminal event (a whole-payment window) and the last pending
+    result before it (an aggregate) are both computed on that partitioning,
+    so replies are classified once and no second exchange is needed.
     """
-    ev = _pending_only(events.select(*EVENT_COLUMNS), payments)
-    term = first_terminal(ev)
-    before = ev.where(F.col("is_result") & (F.col("status") == PENDING)).join(term, "payment_id", "left")
-    before = before.where(F.col("t").isNull()
-                          | (F.struct("ts", "seq") < F.struct(F.col("t.ts"), F.col("t.seq"))))
-    last_pending = before.groupBy("payment_id").agg(
-        F.max(F.struct("ts", "seq", "fraud_score", "reason")).alias("p"))
-    j = term.join(last_pending, "payment_id", "full")
+    ev = _pending_only(events.select(*EVENT_COLUMNS), payments).repartition("payment_id")
+    fields = ("ts", "seq", "is_result", "status", "fraud_score", "reason", "banker_id")
+    terminal = F.when(F.col("status") != PENDING, F.struct(*fields))
+    ev = ev.withColumn("t", F.min(terminal).over(Window.partitionBy("payment_id")))
+    before_t = (F.col("is_result") & (F.col("status") == PENDING)
+                & (F.col("t").isNull() | (F.struct("ts", "seq") < F.struct(F.col("t.ts"), F.col("t.seq")))))
+    j = ev.groupBy("payment_id").agg(
+        F.max("t").alias("t"),
+        F.max(F.when(before_t, F.struct("ts", "seq", "fraud_score", "reason"))).alias("p"))
+    j = j.where(F.col("t").isNotNull() | F.col("p").isNotNull())
     t, p = F.col("t"), F.col("p")
     return j.select(
         "payment_id",

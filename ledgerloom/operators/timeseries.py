@@ -112,34 +112,41 @@ def _steps(first_us: Column, last_us: Column, step_us: int) -> Column:
         F.array().cast("array<bigint>"))
 
 
-def series_at_step_rows(samples: DataFrame, metric: str | None, matchers: Sequence[Matcher] = (),
-                        step_s: int = DEFAULT_STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
-    """Latest value of each selected series at every step, keeping ``lmap``."""
+def prepare(samples: DataFrame, metric: str | None = None, matchers: Sequence[Matcher] = ()) -> DataFrame:
+    """Cleaned samples of the selected series, each with its neighbours.
+
+    Jobs that evaluate many panels prepare all series once and filter the
+    prepared rows per panel; the filters keep whole series, so neighbours
+    stay valid.
+    """
+    return with_neighbours(clean(select_series(samples, metric, matchers)))
+
+
+def pick(prepared: DataFrame, metric: str, matchers: Sequence[Matcher] = ()) -> DataFrame:
+    p = prepared.where(F.col("metric") == F.lit(metric))
+    return p.where(matcher_condition(matchers)) if matchers else p
+
+
+def values_at_steps(prepared: DataFrame, step_s: int = DEFAULT_STEP_S,
+                    lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Each prepared series' latest value at every step, keeping ``lmap``."""
     step_us = step_s * MICROS_PER_SECOND
-    s = with_neighbours(clean(select_series(samples, metric, matchers)))
     us = F.unix_micros("ts")
     end = F.least(us + F.lit(lookback_s * MICROS_PER_SECOND),
                   F.coalesce(F.unix_micros("next_ts"), F.lit(2 ** 62))) - F.lit(1)
-    out = s.select(*SERIES, "lmap", "value", F.explode(_steps(us, end, step_us)).alias("t_us"))
+    out = prepared.select(*SERIES, "lmap", "value", F.explode(_steps(us, end, step_us)).alias("t_us"))
     return out.select(*SERIES, "lmap", F.timestamp_micros("t_us").alias("t"), "value")
 
 
-def series_at_step(samples: DataFrame, metric: str, matchers: Sequence[Matcher] = (),
-                   step_s: int = DEFAULT_STEP_S) -> DataFrame:
-    """Each selected series' latest value at every evaluation step."""
-    return series_at_step_rows(samples, metric, matchers, step_s).drop("lmap")
-
-
-def counter_rate_rows(samples: DataFrame, metric: str | None, matchers: Sequence[Matcher] = (),
-                      step_s: int = DEFAULT_STEP_S, range_s: int = DEFAULT_RANGE_S) -> DataFrame:
-    """Per-second rate and increase of each counter series at every step, keeping ``lmap``."""
+def rates_at_steps(prepared: DataFrame, step_s: int = DEFAULT_STEP_S,
+                   range_s: int = DEFAULT_RANGE_S) -> DataFrame:
+    """Per-second rate and increase of each prepared counter series at every step."""
     step_us, range_us = step_s * MICROS_PER_SECOND, range_s * MICROS_PER_SECOND
-    s = with_neighbours(clean(select_series(samples, metric, matchers)))
     us = F.unix_micros("ts")
     delta = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
-    s = s.select(*SERIES, "lmap", us.alias("us"), F.unix_micros("prev_ts").alias("prev_us"),
-                 F.when(F.col("prev_ts").isNotNull(), delta).alias("delta"),
-                 F.explode(_steps(us, us + F.lit(range_us - 1), step_us)).alias("t_us"))
+    s = prepared.select(*SERIES, "lmap", us.alias("us"), F.unix_micros("prev_ts").alias("prev_us"),
+                        F.when(F.col("prev_ts").isNotNull(), delta).alias("delta"),
+                        F.explode(_steps(us, us + F.lit(range_us - 1), step_us)).alias("t_us"))
     pair_inside = F.col("prev_us") > (F.col("t_us") - F.lit(range_us))
     g = s.groupBy(*SERIES, "t_us").agg(
         F.first("lmap").alias("lmap"), F.count(F.lit(1)).alias("n"),
@@ -151,6 +158,24 @@ def counter_rate_rows(samples: DataFrame, metric: str | None, matchers: Sequence
                     (F.col("increase") / ((F.col("last_us") - F.col("first_us")) / F.lit(1e6))).alias("rate"))
 
 
+def series_at_step_rows(samples: DataFrame, metric: str | None, matchers: Sequence[Matcher] = (),
+                        step_s: int = DEFAULT_STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Latest value of each selected series at every step, keeping ``lmap``."""
+    return values_at_steps(prepare(samples, metric, matchers), step_s, lookback_s)
+
+
+def series_at_step(samples: DataFrame, metric: str, matchers: Sequence[Matcher] = (),
+                   step_s: int = DEFAULT_STEP_S) -> DataFrame:
+    """Each selected series' latest value at every evaluation step."""
+    return series_at_step_rows(samples, metric, matchers, step_s).drop("lmap")
+
+
+def counter_rate_rows(samples: DataFrame, metric: str | None, matchers: Sequence[Matcher] = (),
+                      step_s: int = DEFAULT_STEP_S, range_s: int = DEFAULT_RANGE_S) -> DataFrame:
+    """Per-second rate and increase of each counter series at every step, keeping ``lmap``."""
+    return rates_at_steps(prepare(samples, metric, matchers), step_s, range_s)
+
+
 def counter_rates(samples: DataFrame, metric: str, matchers: Sequence[Matcher] = (),
                   step_s: int = DEFAULT_STEP_S, range_s: int = DEFAULT_RANGE_S) -> DataFrame:
     return counter_rate_rows(samples, metric, matchers, step_s, range_s).drop("lmap")
@@ -162,19 +187,21 @@ def label_group(by: Sequence[str]) -> Column:
         if by else F.array().cast("array<struct<name:string,value:string>>")
 
 
+def sum_values(rows: DataFrame, by: Sequence[str], column: str = "value") -> DataFrame:
+    return rows.groupBy(label_group(by).alias("group"), "t").agg(F.sum(column).alias("value"))
+
+
 def gauge_sums(samples: DataFrame, metric: str, matchers: Sequence[Matcher] = (),
                by: Sequence[str] = (), step_s: int = DEFAULT_STEP_S) -> DataFrame:
     """Series values summed per step, grouped by the ``by`` labels or overall."""
-    rows = series_at_step_rows(samples, metric, matchers, step_s)
-    return rows.groupBy(label_group(by).alias("group"), "t").agg(F.sum("value").alias("value"))
+    return sum_values(series_at_step_rows(samples, metric, matchers, step_s), by)
 
 
 def rate_sums(samples: DataFrame, metric: str, matchers: Sequence[Matcher] = (),
               by: Sequence[str] = (), step_s: int = DEFAULT_STEP_S,
               range_s: int = DEFAULT_RANGE_S) -> DataFrame:
     """Per-series counter rates summed per step by the ``by`` labels."""
-    rows = counter_rate_rows(samples, metric, matchers, step_s, range_s)
-    return rows.groupBy(label_group(by).alias("group"), "t").agg(F.sum("rate").alias("value"))
+    return sum_values(counter_rate_rows(samples, metric, matchers, step_s, range_s), by, "rate")
 
 
 HTTP_REQUESTS = "api_http_requests_total"
@@ -182,20 +209,28 @@ ERROR_STATUS = [("status", "=~", "5..|4..")]
 ERROR_RANGE_S = 300
 
 
+def error_rate_from(prepared: DataFrame, step_s: int) -> DataFrame:
+    rows = rates_at_steps(pick(prepared, HTTP_REQUESTS, ERROR_STATUS), step_s, ERROR_RANGE_S)
+    return rows.groupBy("t").agg(F.sum("rate").alias("value"))
+
+
 def http_error_rate(samples: DataFrame, step_s: int = DEFAULT_STEP_S) -> DataFrame:
     """Summed per-second rate of 4xx and 5xx responses over five-minute ranges."""
-    rows = counter_rate_rows(samples, HTTP_REQUESTS, ERROR_STATUS, step_s, ERROR_RANGE_S)
-    return rows.groupBy("t").agg(F.sum("rate").alias("value"))
+    return error_rate_from(prepare(samples, HTTP_REQUESTS, ERROR_STATUS), step_s)
 
 
 CPU_SECONDS = "node_cpu_seconds_total"
 IDLE_CPU = [("job", "=", "node"), ("mode", "=", "idle")]
 
 
+def cpu_from(prepared: DataFrame, step_s: int) -> DataFrame:
+    rows = rates_at_steps(pick(prepared, CPU_SECONDS, IDLE_CPU), step_s, DEFAULT_RANGE_S)
+    return rows.groupBy("t").agg((F.lit(1.0) - F.avg("rate")).alias("value"))
+
+
 def cpu_utilisation(samples: DataFrame, step_s: int = DEFAULT_STEP_S) -> DataFrame:
     """One minus the mean one-minute idle rate over all CPUs, per step."""
-    rows = counter_rate_rows(samples, CPU_SECONDS, IDLE_CPU, step_s, DEFAULT_RANGE_S)
-    return rows.groupBy("t").agg((F.lit(1.0) - F.avg("rate")).alias("value"))
+    return cpu_from(prepare(samples, CPU_SECONDS, IDLE_CPU), step_s)
 
 
 MEM_TOTAL = "node_memory_MemTotal_bytes"
@@ -203,18 +238,23 @@ MEM_AVAILABLE = "node_memory_MemAvailable_bytes"
 NODE_JOB = [("job", "=", "node")]
 
 
-def _memory_pairs(samples: DataFrame, step_s: int) -> DataFrame:
-    total = series_at_step_rows(samples, MEM_TOTAL, NODE_JOB, step_s).select(
+def _memory_pairs(prepared: DataFrame, step_s: int) -> DataFrame:
+    total = values_at_steps(pick(prepared, MEM_TOTAL, NODE_JOB), step_s).select(
         "labels", "t", F.col("value").alias("total"))
-    avail = series_at_step_rows(samples, MEM_AVAILABLE, NODE_JOB, step_s).select(
+    avail = values_at_steps(pick(prepared, MEM_AVAILABLE, NODE_JOB), step_s).select(
         "labels", "t", F.col("value").alias("available"))
     return total.join(avail, ["labels", "t"])
 
 
+def memory_from(prepared: DataFrame, step_s: int) -> DataFrame:
+    return _memory_pairs(prepared, step_s).select(
+        "labels", "t", (F.col("total") - F.col("available")).alias("value"))
+
+
 def memory_in_use(samples: DataFrame, step_s: int = DEFAULT_STEP_S) -> DataFrame:
     """Total minus available memory for series with equal labels, per step."""
-    return _memory_pairs(samples, step_s).select(
-        "labels", "t", (F.col("total") - F.col("available")).alias("value"))
+    mem = select_series(samples, None).where(F.col("metric").isin(MEM_TOTAL, MEM_AVAILABLE))
+    return memory_from(with_neighbours(clean(mem)), step_s)
 
 
 LATEST_RANGE_S = 30 * 60
@@ -260,15 +300,17 @@ def metric_threshold_alerts(samples: DataFrame, step_s: int = DEFAULT_STEP_S) ->
     CPU and memory runs count only when they last at least five minutes.
     """
     empty = F.array().cast(NO_LABELS)
-    cpu = cpu_utilisation(samples, step_s).where(F.col("value") > CPU_ALERT).select(
+    needed = (CPU_SECONDS, MEM_TOTAL, MEM_AVAILABLE, PG_SESSIONS, HTTP_REQUESTS)
+    prepared = with_neighbours(clean(select_series(samples, None).where(F.col("metric").isin(*needed))))
+    cpu = cpu_from(prepared, step_s).where(F.col("value") > CPU_ALERT).select(
         F.lit("cpu").alias("alert"), empty.alias("labels"), "t")
-    mem = _memory_pairs(samples, step_s).where(
+    mem = _memory_pairs(prepared, step_s).where(
         (F.col("total") - F.col("available")) / F.col("total") > MEMORY_ALERT).select(
         F.lit("memory").alias("alert"), "labels", "t")
-    conn = gauge_sums(samples, PG_SESSIONS, (), (), step_s).where(F.col("value") > CONNECTIONS_ALERT).select(
-        F.lit("connections").alias("alert"), empty.alias("labels"), "t")
-    errors = http_error_rate(samples, step_s).withColumnRenamed("value", "errors")
-    total = counter_rate_rows(samples, HTTP_REQUESTS, (), step_s, ERROR_RANGE_S).groupBy("t").agg(
+    conn = sum_values(values_at_steps(pick(prepared, PG_SESSIONS), step_s), ()).where(
+        F.col("value") > CONNECTIONS_ALERT).select(F.lit("connections").alias("alert"), empty.alias("labels"), "t")
+    errors = error_rate_from(prepared, step_s).withColumnRenamed("value", "errors")
+    total = rates_at_steps(pick(prepared, HTTP_REQUESTS), step_s, ERROR_RANGE_S).groupBy("t").agg(
         F.sum("rate").alias("all"))
     ratio = errors.join(total, "t").where(F.col("all") != 0).where(
         F.col("errors") / F.col("all") > ERROR_RATIO_ALERT).select(
@@ -316,24 +358,28 @@ def dashboard_refresh(samples: DataFrame, range_start=None, range_end=None,
         s = s.where(F.col("ts") > F.lit(range_start).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_S} SECONDS"))
     if range_end is not None:
         s = s.where(F.col("ts") <= F.lit(range_end).cast("timestamp"))
+    # All series are cleaned and linked to their neighbours once; panels filter them.
+    prepared = prepare(s)
     parts = []
     for panel, kind, metric, matchers, by, range_s in DASHBOARD_PANELS:
+        rows = pick(prepared, metric, matchers)
         if kind == "gauge_sum":
-            df = gauge_sums(s, metric, matchers, by, step_s).withColumnRenamed("group", "series")
+            df = sum_values(values_at_steps(rows, step_s), by).withColumnRenamed("group", "series")
         elif kind == "rate_sum":
-            df = rate_sums(s, metric, matchers, by, step_s, range_s).withColumnRenamed("group", "series")
+            df = sum_values(rates_at_steps(rows, step_s, range_s), by, "rate").withColumnRenamed("group", "series")
         elif kind == "rate":
-            df = counter_rates(s, metric, matchers, step_s, range_s).select(
+            df = rates_at_steps(rows, step_s, range_s).select(
                 F.col("labels").alias("series"), "t", F.col("rate").alias("value"))
         else:
-            df = series_at_step(s, metric, matchers, step_s).select(
-                F.col("labels").alias("series"), "t", "value")
+            df = values_at_steps(rows, step_s).select(F.col("labels").alias("series"), "t", "value")
         parts.append(df.select(F.lit(panel).alias("panel"), "series", "t", "value"))
     empty = F.array().cast(NO_LABELS)
-    parts.append(http_error_rate(s, step_s).select(F.lit("api_errors").alias("panel"), empty.alias("series"), "t", "value"))
-    parts.append(cpu_utilisation(s, step_s).select(F.lit("host_cpu").alias("panel"), empty.alias("series"), "t", "value"))
-    parts.append(memory_in_use(s, step_s).select(F.lit("host_memory_used").alias("panel"),
-                                                 F.col("labels").alias("series"), "t", "value"))
+    parts.append(error_rate_from(prepared, step_s).select(
+        F.lit("api_errors").alias("panel"), empty.alias("series"), "t", "value"))
+    parts.append(cpu_from(prepared, step_s).select(
+        F.lit("host_cpu").alias("panel"), empty.alias("series"), "t", "value"))
+    parts.append(memory_from(prepared, step_s).select(
+        F.lit("host_memory_used").alias("panel"), F.col("labels").alias("series"), "t", "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -148,7 +148,9 @@ def json_object_decoder(fields: dict[str, str], exact: bool = False,
                 out[name] = pd.Series(cols[name], dtype="Int64" if kind == "long" else "Int32")
         return pd.DataFrame(out)
 
-    udf = F.pandas_udf(decode_series, returnType=schema)
+    # Marked non-deterministic so that the optimizer evaluates it once per row
+    # instead of inlining the struct into every field it is read from.
+    udf = F.pandas_udf(decode_series, returnType=schema).asNondeterministic()
 
     def apply(body: Column, max_bytes: int | None = None) -> Column:
         if max_bytes is not None:
