@@ -15,3 +15,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    # Functions run on executors (body decoding, reply classification,
+    # scorers) are pickled together with this package's code, so executors
+    # need no separate installation of it.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -28,7 +28,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (),
     """Add ``rank_col`` = 1, 2, ... in ``order`` within each ``keys`` group.
 
     ``order`` should end with a unique column so that ranks are
-    deterministic.  Rows with null keys form their own group.
+    deterministic.  Rows with null keys form their own group.  ``df`` must
+    be deterministic (the slices are read twice through one shared
+    exchange); materialize rows computed by a Python helper first.
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)

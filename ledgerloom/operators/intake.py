@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.lineage import materialize
 from ..functions.ranking import rank_rows
 from ..sources.decode import MAX_BODY_BYTES, decode_payment_body, decode_signup_body
 from .vocabulary import (CREATE_PAYMENT, DEFAULT_DAILY_LIMIT_CENTS, DEFAULT_MONTHLY_LIMIT_CENTS,
@@ -89,6 +90,8 @@ def judge_signups(signup_requests: DataFrame, users: DataFrame,
     d = d.select("*", pre.alias("pre"), too_long.alias("too_long"),
                  (~is_admin_channel & (F.col("role") == "ADMIN")).alias("public_admin"),
                  F.col("stored_email").isNotNull().alias("email_stored"))
+    # Decoded once; the branches below (per-email minima, admin scalars, ids) reuse it.
+    d = materialize(d.drop("body"))
     valid = F.col("pre").isNull()
     candidate = valid & ~F.col("too_long") & ~F.col("email_stored")
     # First valid, storable request per email among everything but public ADMIN requests.
@@ -174,7 +177,8 @@ def judge_payments(payment_requests: DataFrame, users: DataFrame, payments: Data
                .when(F.char_length("payment_type") > MAX_PAYMENT_TYPE_CHARS, F.lit("too_long"))
                .when(F.col("r_id").isNull(), F.lit("unknown_recipient"))
                .otherwise(F.lit("accepted")))
-    d = d.withColumn("outcome", outcome)
+    # Decoded and judged once; the id ranking and the final join reuse it.
+    d = materialize(d.withColumn("outcome", outcome).drop("body"))
     base = payments.agg(F.max("id").alias("base_id"))
     if prior_max_id is not None:
         base = base.crossJoin(prior_max_id).select(F.greatest("base_id", "max_id").alias("base_id"))

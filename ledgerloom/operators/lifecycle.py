@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import empty_as_null, utc_day
+from ..functions.lineage import materialize
 from ..sources.decode import decode_rejection_body
 from .processor import classify_responses
 from .vocabulary import PENDING, PAYMENT_ENTITY, STAFF_ROLES
@@ -138,7 +139,8 @@ def decision_outcomes(staff_decisions: DataFrame, payments: DataFrame,
     A decision applies exactly when it is the first terminal event of a
     stored PENDING payment; processor results race it in ``(ts, seq)`` order.
     """
-    decisions = decoded_decisions(staff_decisions, users)
+    # Decoded once; the fold and the final join both read it.
+    decisions = materialize(decoded_decisions(staff_decisions, users))
     events = result_events(processor_responses).unionByName(decision_events(decisions))
     term = first_terminal(_pending_only(events, payments)).select(
         F.col("payment_id").alias("t_payment"), F.col("t.seq").alias("t_seq"),

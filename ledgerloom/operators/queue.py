@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.lineage import materialize
 from ..functions.ranking import rank_rows
 from ..sources.decode import decode_job_body
 from .processor import classify_responses
@@ -40,7 +41,7 @@ def _known_ids(payments: DataFrame) -> DataFrame:
 
 def job_retry_split(job_messages: DataFrame, payments: DataFrame) -> DataFrame:
     """Split deliveries into done, retry and dead, with attempt numbers and retry times."""
-    jobs = decode_jobs(job_messages)
+    jobs = materialize(decode_jobs(job_messages).drop("body"))
     good = jobs.where(~F.col("malformed"))
     ranked = rank_rows(good.select("delivery_id", "ts", "payment_id"),
                        [F.asc("ts"), F.asc("delivery_id")], keys=["payment_id"],

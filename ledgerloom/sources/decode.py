@@ -40,8 +40,11 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=list,
-                            parse_constant=_reject_constant)
+def new_decoder() -> json.JSONDecoder:
+    """A decoder keeping each object's (name, value) pairs in order and
+    rejecting NaN and Infinity.  Made per batch: its C scanner cannot be
+    shipped to executors."""
+    return json.JSONDecoder(object_pairs_hook=list, parse_constant=_reject_constant)
 
 
 def _clean(text: str) -> str:
@@ -50,7 +53,7 @@ def _clean(text: str) -> str:
     return _SURROGATE.sub("\ufffd", text)
 
 
-def decode_fields(text, fields: dict[str, str], exact: bool):
+def decode_fields(text, fields: dict[str, str], exact: bool, decoder: json.JSONDecoder | None = None):
     """Decode one body into ``{field: value}`` or ``None`` if undecodable.
 
     ``fields`` maps lower-case field names to ``"string"``, ``"long"`` or
@@ -66,7 +69,7 @@ def decode_fields(text, fields: dict[str, str], exact: bool):
     if i >= n or text[i] != "{":
         return None
     try:
-        pairs, end = _DECODER.raw_decode(text, i)
+        pairs, end = (decoder or new_decoder()).raw_decode(text, i)
     except (ValueError, RecursionError):
         return None
     if exact and text[end:].strip(_JSON_WS):
@@ -121,6 +124,7 @@ def json_object_decoder(fields: dict[str, str], exact: bool = False,
     by_lower = {n.lower(): n for n in names}
 
     def decode_series(bodies: pd.Series) -> pd.DataFrame:
+        decoder = new_decoder()
         ok = []
         cols: dict[str, list] = {n: [] for n in names}
         for body in bodies:
@@ -129,7 +133,7 @@ def json_object_decoder(fields: dict[str, str], exact: bool = False,
                 raw = text.encode("utf-8")
                 if len(raw) > read_bytes:
                     text = raw[:read_bytes].decode("utf-8", "ignore")
-            got = decode_fields(text, lowered, exact)
+            got = decode_fields(text, lowered, exact, decoder)
             ok.append(got is not None)
             for low, name in by_lower.items():
                 if got is None:
