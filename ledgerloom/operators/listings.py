@@ -76,8 +76,8 @@ def payment_listings(users: DataFrame, payments: DataFrame) -> DataFrame:
     """The payment list each account sees.
 
     Staff see the newest 200 payments overall, everyone else their own
-    newest 100.  The staff list is one bounded 200-row table broadcast to
-    the staff accounts.
+    newest 100.  The staff list is one row of at most 200 entries,
+    broadcast to the staff accounts.
     """
     pay = payments.select(*LISTING_COLUMNS)
     viewers = users.select(F.col("id").alias("viewer_id"), is_staff().alias("staff"))
@@ -85,8 +85,11 @@ def payment_listings(users: DataFrame, payments: DataFrame) -> DataFrame:
     own = own.withColumnRenamed("user_id", "viewer_id").join(
         viewers.where(~F.col("staff")).select("viewer_id"), "viewer_id", "left_semi")
     newest = top_k(pay, newest_first(), STAFF_LIST_SIZE)
+    # One row holding the (at most 200) newest payments, attached to every
+    # staff account and unpacked there.
+    staff_list = newest.agg(F.sort_array(F.collect_list(F.struct("rank", *LISTING_COLUMNS))).alias("entries"))
     staff = viewers.where(F.col("staff")).select("viewer_id")
-    staff_rows = staff.join(F.broadcast(newest), how="cross")
+    staff_rows = staff.crossJoin(F.broadcast(staff_list)).select("viewer_id", F.inline("entries"))
     cols = ["viewer_id", "rank", *LISTING_COLUMNS]
     return own.select(*cols).unionByName(staff_rows.select(*cols))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_day
 from ..functions.ranking import rank_rows
 from .vocabulary import KNOWN_ROLES, STAFF_ROLES, STATUSES
 
@@ -183,3 +184,51 @@ def admin_overview(users: DataFrame, payments: DataFrame) -> DataFrame:
     return totals.crossJoin(entries).select(
         "payments_total", "pending", "approved", "rejected", "completed", "cancelled",
         bankers.alias("bankers"))
+
+
+# Age after which a PENDING payment counts as stale, in seconds.
+STALE_AFTER_S = 86_400
+
+
+def stale_pending_payments(payments: DataFrame, older_than_s: int = STALE_AFTER_S, as_of=None) -> DataFrame:
+    """Per sender: PENDING payments older than ``older_than_s`` at ``as_of``.
+
+    ``as_of`` defaults to the newest ``created_at`` in the table (a one-row
+    aggregate broadcast to the payments), so the report is reproducible
+    for a snapshot.  Shows the backlog that the 100-row review queue never
+    reaches: count, amount and the oldest creation time.
+    """
+    if as_of is None:
+        bound = payments.agg(F.max("created_at").alias("as_of"))
+    else:
+        bound = payments.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of"))
+    pending = payments.where(F.col("status") == "PENDING").select("sender_id", "amount_cents", "created_at")
+    aged = pending.crossJoin(F.broadcast(bound)).where(
+        F.unix_micros("as_of") - F.unix_micros("created_at") > F.lit(older_than_s * 1_000_000))
+    return aged.groupBy("sender_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("total_cents"),
+        F.min("created_at").alias("oldest_created_at"))
+
+
+STALE_PENDING_PAYMENTS_SQL = """
+WITH b AS (SELECT max(created_at) AS as_of FROM payments)
+SELECT sender_id, count(*) AS n, sum(amount_cents)::BIGINT AS total_cents, min(created_at) AS oldest_created_at
+FROM payments, b
+WHERE status = 'PENDING' AND epoch_us(b.as_of) - epoch_us(created_at) > 86400000000
+GROUP BY sender_id
+"""
+
+
+def payment_type_mix(payments: DataFrame) -> DataFrame:
+    """Per UTC day of creation, upper-cased payment type ('' as SINGLE) and status:
+    number of payments and their amount."""
+    ptype = F.upper(F.when(F.col("payment_type") == "", F.lit("SINGLE")).otherwise(F.col("payment_type")))
+    return payments.groupBy(utc_day("created_at").alias("day"), ptype.alias("payment_type"), "status").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("total_cents"))
+
+
+PAYMENT_TYPE_MIX_SQL = """
+SELECT CAST(created_at AS DATE) AS day, upper(CASE WHEN payment_type = '' THEN 'SINGLE' ELSE payment_type END) AS payment_type,
+  status, count(*) AS n, sum(amount_cents)::BIGINT AS total_cents
+FROM payments GROUP BY ALL
+"""

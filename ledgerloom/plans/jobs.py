@@ -258,3 +258,12 @@ def metric_threshold_alerts(spark: SparkSession, base_dir: str,
 def dashboard_refresh(spark: SparkSession, base_dir: str, range_start=None, range_end=None,
                       step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
     return timeseries.dashboard_refresh(Tables(spark, base_dir).metric_samples, range_start, range_end, step_s)
+
+
+def stale_pending_payments(spark: SparkSession, base_dir: str,
+                           older_than_s: int = reports.STALE_AFTER_S) -> DataFrame:
+    return reports.stale_pending_payments(Tables(spark, base_dir).payments, older_than_s)
+
+
+def payment_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.payment_type_mix(Tables(spark, base_dir).payments)

@@ -12,6 +12,8 @@ CASES = [
     (jobs.client_stats, reports.CLIENT_STATS_SQL),
     (jobs.decision_stats, reports.DECISION_STATS_SQL),
     (jobs.banker_leaderboard, reports.BANKER_LEADERBOARD_SQL),
+    (jobs.stale_pending_payments, reports.STALE_PENDING_PAYMENTS_SQL),
+    (jobs.payment_type_mix, reports.PAYMENT_TYPE_MIX_SQL),
 ]
 
 
