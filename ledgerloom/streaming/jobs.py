@@ -7,10 +7,10 @@ repeating a batch.  Without one, a fresh folder under the session's
 checkpoint root is used.  Each job returns its final result, read back
 from what the stream wrote.
 
-Jobs whose result depends on arrival order across batches (decisions and
-settlement race processor replies in ``(ts, seq)`` order) keep an event
-store and, for every batch, recompute the payments the batch touched from
-all of their events; the newest computation of a key wins.
+Decisions and settlement race processor replies in ``(ts, seq)`` order
+across batches; they keep per-payment state (``streaming.settlement``), so
+a batch only touches the payments it names.  The error-rate stream keeps a
+sample store and recomputes only the steps a batch can affect.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import counted_request, effective_status, sanitize_path, utc_day
 from ..operators import intake, lifecycle, queue, timeseries
+from . import settlement
 from ..session import run_folder
 from ..sources.tables import load_table
 from .io import batch_written, read_batches, run_available, stream_table, write_batch_once
@@ -184,130 +185,77 @@ def payment_intake_stream_outputs(spark: SparkSession, run_dir: str) -> dict[str
 
 # decision_stream and settlement_stream ------------------------------------------
 
-EVENT_SCHEMA = ("kind string, seq bigint, ts timestamp, payment_id bigint, banker_id bigint, "
-                "decision string, body string, http_status int, error string, delivery_id bigint, "
-                "redelivered boolean")
 
-
-def _event_stream(spark: SparkSession, base_dir: str, max_files_per_trigger, with_jobs: bool) -> DataFrame:
-    n = lambda t: F.lit(None).cast(t)
-    dec = stream_table(spark, base_dir, "staff_decisions", max_files_per_trigger).select(
-        F.lit("decision").alias("kind"), "seq", "ts", "payment_id", "banker_id", "decision", "body",
-        n("int").alias("http_status"), n("string").alias("error"), n("bigint").alias("delivery_id"),
-        n("boolean").alias("redelivered"))
-    rep = stream_table(spark, base_dir, "processor_responses", max_files_per_trigger).select(
-        F.lit("reply").alias("kind"), "seq", "ts", "payment_id", n("bigint").alias("banker_id"),
-        n("string").alias("decision"), "body", "http_status", "error", n("bigint").alias("delivery_id"),
-        n("boolean").alias("redelivered"))
-    events = dec.unionByName(rep)
-    if with_jobs:
-        jobs = stream_table(spark, base_dir, "job_messages", max_files_per_trigger).select(
-            F.lit("job").alias("kind"), n("bigint").alias("seq"), "ts", n("bigint").alias("payment_id"),
-            n("bigint").alias("banker_id"), n("string").alias("decision"), "body", n("int").alias("http_status"),
-            n("string").alias("error"), "delivery_id", "redelivered")
-        events = events.unionByName(jobs)
-    return events
-
-
-def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    decisions = events.where(F.col("kind") == "decision").select(
-        "seq", "ts", "payment_id", "banker_id", "decision", "body")
-    replies = events.where(F.col("kind") == "reply").select(
-        "seq", "ts", "payment_id", "http_status", "body", "error")
-    return decisions, replies
+def _fold_run(spark: SparkSession, base_dir: str, run: str, max_files_per_trigger) -> DataFrame:
+    """Run the keyed settlement fold over both event streams; returns its written rows."""
+    users = load_table(spark, base_dir, "users")
+    payments = load_table(spark, base_dir, "payments")
+    decisions = stream_table(spark, base_dir, "staff_decisions", max_files_per_trigger)
+    replies = stream_table(spark, base_dir, "processor_responses", max_files_per_trigger)
+    folded = settlement.fold_stream(settlement.stream_events(decisions, replies, users, payments))
+    sink = f"{run}/folded"
+    run_available(folded, lambda df, bid: write_batch_once(df, sink, bid), f"{run}/checkpoint", "update")
+    return read_batches(spark, sink, settlement.FOLD_OUTPUT)
 
 
-def _touched(events_store: str, spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """All stored decision and reply events of the payments this batch touched."""
-    keys = batch.where(F.col("payment_id").isNotNull()).select(F.col("payment_id").alias("k")).distinct()
-    stored = read_batches(spark, events_store, EVENT_SCHEMA).where(F.col("kind") != "job")
-    return stored.join(keys, F.col("payment_id") == F.col("k"), "left_semi")
+OUTCOME_COLUMNS = ("seq", "payment_id", "banker_id", "decision", "outcome", "reason")
 
 
-OUTCOME_SCHEMA = ("seq bigint, ts timestamp, payment_id bigint, banker_id bigint, decision string, "
-                  "outcome string, reason string")
+def _final_outcomes(rows: DataFrame) -> DataFrame:
+    dec = rows.where(F.col("row_kind") == "decision").select("seq", "ts", *OUTCOME_COLUMNS[1:], "batch_id")
+    return _latest(dec, ["seq"])
 
 
 def decision_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Staff decisions judged as they arrive, racing processor replies in (ts, seq) order."""
     run = run_dir or run_folder(spark, "decision_stream")
-    store, sink = f"{run}/events", f"{run}/outcomes"
-    users = load_table(spark, base_dir, "users")
-    payments = load_table(spark, base_dir, "payments")
-    src = _event_stream(spark, base_dir, max_files_per_trigger, with_jobs=False)
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        if batch_written(spark, sink, batch_id):
-            return
-        write_batch_once(df, store, batch_id)
-        decisions, replies = _split(_touched(store, spark, df))
-        write_batch_once(lifecycle.decision_outcomes(decisions, payments, replies, users), sink, batch_id)
-
-    run_available(src, process, f"{run}/checkpoint")
-    final = _latest(read_batches(spark, sink, OUTCOME_SCHEMA), ["seq"])
-    return final.select("seq", "payment_id", "banker_id", "decision", "outcome", "reason")
+    return _final_outcomes(_fold_run(spark, base_dir, run, max_files_per_trigger)).select(*OUTCOME_COLUMNS)
 
 
 def decision_stream_audit(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Audit rows of the decisions a decision stream run applied, one per decision."""
-    return lifecycle.decision_audit_rows(_latest(read_batches(spark, f"{run_dir}/outcomes", OUTCOME_SCHEMA), ["seq"]))
+    """Audit rows of the decisions a stream run applied, one per decision."""
+    rows = read_batches(spark, f"{run_dir}/folded", settlement.FOLD_OUTPUT)
+    return lifecycle.decision_audit_rows(_final_outcomes(rows))
 
 
-STATE_SCHEMA = ("id bigint, status string, fraud_score int, approved_by bigint, rejection_reason string, "
-                "processed_at timestamp, changed boolean")
+STATE_COLUMNS = ("status", "fraud_score", "approved_by", "rejection_reason", "processed_at", "changed")
+JOB_OUT = "delivery_id bigint, ts timestamp, payment_id bigint, outcome string, body string"
 
 
 def settlement_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Settlement over processor replies, staff decisions and job deliveries as streams.
 
-    For every batch the payments it touched are folded again from all of
-    their stored events, so a late event takes its (ts, seq) place and an
-    event after a terminal one never applies.  Job deliveries are stored
-    too; undecodable ones are dead-lettered and jobs naming no payment are
-    listed for retry.
+    Replies and decisions are folded per payment in keyed state, so a late
+    event takes its (ts, seq) place and an event after a terminal one never
+    applies.  Job deliveries run as a second stream: undecodable ones go to
+    the dead-letter output, jobs naming no payment to the retry output.
     """
     run = run_dir or run_folder(spark, "settlement_stream")
-    store, sink = f"{run}/events", f"{run}/states"
-    users = load_table(spark, base_dir, "users")
     payments = load_table(spark, base_dir, "payments")
-    src = _event_stream(spark, base_dir, max_files_per_trigger, with_jobs=True)
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        if batch_written(spark, sink, batch_id):
-            return
-        write_batch_once(df, store, batch_id)
-        touched = _touched(store, spark, df)
-        decisions, replies = _split(touched)
-        keys = touched.select(F.col("payment_id").alias("k")).distinct()
-        affected = payments.join(keys, F.col("id") == F.col("k"), "left_semi")
-        state = lifecycle.settlement_batch(affected, replies, decisions, users)
-        write_batch_once(state, sink, batch_id)
-
-    run_available(src, process, f"{run}/checkpoint")
-    latest = _latest(read_batches(spark, sink, STATE_SCHEMA), ["id"]).select(
-        F.col("id").alias("s_id"), *[F.col(c).alias(f"s_{c}") for c in STATE_SCHEMA_COLUMNS[1:]])
+    rows = _fold_run(spark, base_dir, run, max_files_per_trigger)
+    jobs = queue.decode_jobs(stream_table(spark, base_dir, "job_messages", max_files_per_trigger))
+    known = payments.select(F.col("id").alias("known_id")).distinct()
+    routed = jobs.join(known, F.col("payment_id") == F.col("known_id"), "left").select(
+        "delivery_id", "ts", "payment_id",
+        F.when(F.col("malformed"), F.lit("dead")).when(F.col("known_id").isNull(), F.lit("retry"))
+         .otherwise(F.lit("done")).alias("outcome"),
+        F.when(F.col("malformed"), F.col("body")).alias("body"))
+    job_sink = f"{run}/jobs"
+    run_available(routed, lambda df, bid: write_batch_once(df, job_sink, bid), f"{run}/jobs_checkpoint")
+    latest = _latest(rows.where(F.col("row_kind") == "state").select("payment_id", *STATE_COLUMNS, "batch_id"),
+                     ["payment_id"])
+    latest = latest.select(F.col("payment_id").alias("s_id"), *[F.col(c).alias(f"s_{c}") for c in STATE_COLUMNS])
     j = payments.join(latest, F.col("id") == F.col("s_id"), "left")
     has = F.col("s_id").isNotNull()
     return j.select("id", *[F.when(has, F.col(f"s_{c}")).otherwise(
-        F.col(c) if c != "changed" else F.lit(False)).alias(c) for c in STATE_SCHEMA_COLUMNS[1:]])
-
+        F.col(c) if c != "changed" else F.lit(False)).alias(c) for c in STATE_COLUMNS])
 
-STATE_SCHEMA_COLUMNS = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
 
-
-def settlement_stream_side_outputs(spark: SparkSession, base_dir: str, run_dir: str) -> dict[str, DataFrame]:
-    """Dead-lettered and retryable job deliveries, and the audit rows of applied decisions."""
-    events = read_batches(spark, f"{run_dir}/events", EVENT_SCHEMA)
-    jobs = events.where(F.col("kind") == "job").select("delivery_id", "ts", "body", "redelivered")
-    decoded = queue.decode_jobs(jobs)
-    payments = load_table(spark, base_dir, "payments")
-    users = load_table(spark, base_dir, "users")
-    retry = decoded.where(~F.col("malformed")).join(
-        payments.select(F.col("id").alias("pid")), F.col("payment_id") == F.col("pid"), "left_anti")
-    decisions, replies = _split(events)
-    outcomes = lifecycle.decision_outcomes(decisions, payments, replies, users)
-    return {"dead_letter": decoded.where("malformed").select("delivery_id", "ts", "body"),
-            "retry": retry.select("delivery_id", "ts", "payment_id"),
-            "audit": lifecycle.decision_audit_rows(outcomes)}
+def settlement_stream_side_outputs(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """Dead-lettered and retryable deliveries, and the audit rows of applied decisions."""
+    jobs = read_batches(spark, f"{run_dir}/jobs", JOB_OUT)
+    return {"dead_letter": jobs.where(F.col("outcome") == "dead").select("delivery_id", "ts", "body"),
+            "retry": jobs.where(F.col("outcome") == "retry").select("delivery_id", "ts", "payment_id"),
+            "audit": decision_stream_audit(spark, run_dir)}
