@@ -82,7 +82,7 @@ def access_denials_by_caller(request_log: DataFrame, users: DataFrame) -> DataFr
 
 
 ACCESS_DENIALS_BY_CALLER_SQL = f"""
-SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS n,
+SELECT user_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n,
   count(*) FILTER (WHERE outcome = 'unauthenticated') AS unauthenticated,
   count(*) FILTER (WHERE outcome = 'forbidden') AS forbidden
 FROM ({_SQL_AUTH}) GROUP BY ALL

@@ -202,9 +202,9 @@ def limit_breaches(payments: DataFrame, users: DataFrame) -> DataFrame:
 
 LIMIT_BREACHES_SQL = """
 WITH pos AS (SELECT * FROM payments WHERE amount_cents > 0),
-d AS (SELECT sender_id, CAST(created_at AS DATE) AS period_start, sum(amount_cents)::BIGINT AS total_cents, count(*) AS n
+d AS (SELECT sender_id, CAST(timezone('UTC', created_at) AS DATE) AS period_start, sum(amount_cents)::BIGINT AS total_cents, count(*) AS n
   FROM pos GROUP BY ALL),
-m AS (SELECT sender_id, CAST(date_trunc('month', created_at) AS DATE) AS period_start, sum(amount_cents)::BIGINT AS total_cents,
+m AS (SELECT sender_id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS period_start, sum(amount_cents)::BIGINT AS total_cents,
   count(*) AS n FROM pos GROUP BY ALL)
 SELECT d.sender_id, 'day' AS period, period_start, total_cents, u.daily_limit_cents AS limit_cents, n
 FROM d JOIN users u ON u.id = d.sender_id WHERE total_cents > u.daily_limit_cents

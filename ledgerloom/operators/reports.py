@@ -228,7 +228,7 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
 
 
 PAYMENT_TYPE_MIX_SQL = """
-SELECT CAST(created_at AS DATE) AS day, upper(CASE WHEN payment_type = '' THEN 'SINGLE' ELSE payment_type END) AS payment_type,
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, upper(CASE WHEN payment_type = '' THEN 'SINGLE' ELSE payment_type END) AS payment_type,
   status, count(*) AS n, sum(amount_cents)::BIGINT AS total_cents
 FROM payments GROUP BY ALL
 """

@@ -51,7 +51,7 @@ def request_rates_by_route(request_log: DataFrame) -> DataFrame:
 
 
 REQUEST_RATES_BY_ROUTE_SQL = f"""
-SELECT date_trunc('minute', ts) AS minute, method, {_SQL_PATH} AS path,
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', ts))) AS minute, method, {_SQL_PATH} AS path,
   CASE WHEN status = 0 THEN 200 ELSE status END AS status, count(*) AS n, count(*) / 60.0 AS rate
 FROM request_log WHERE method <> 'OPTIONS' AND path <> '/metrics'
 GROUP BY ALL

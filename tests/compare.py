@@ -49,7 +49,7 @@ def spark_rows(df):
 
 def duck_rows(sql: str, base_dir: str, params: dict | None = None):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in SCHEMAS:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
