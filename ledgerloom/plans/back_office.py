@@ -92,7 +92,12 @@ def new_audit_rows(audit_log: DataFrame, rows: DataFrame) -> DataFrame:
 def back_office_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run intake, settlement, snapshot refresh and exports over one set of inputs.
 
-    Returns one row per published output with its path and row count.
+    Steps run in order: registration intake, then payment intake against
+    the refreshed accounts (so a payment may name an account registered in
+    the same run), settlement of the stored payments, the next snapshots,
+    new jobs, dead letters and retries, and the JSON exports of the new
+    snapshots.  Returns one row per published output with its path and row
+    count.
     """
     t = Tables(spark, base_dir)
     out = (out_dir or run_folder(spark, "back_office")).rstrip("/")
