@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import nearest_rank, sanitize_path
+from ledgerloom.functions.columns import sanitize_path
 from ledgerloom.operators import access, quality, telemetry
 from ledgerloom.plans import jobs
 
