@@ -9,8 +9,8 @@ from what the stream wrote.
 
 Decisions and settlement race processor replies in ``(ts, seq)`` order
 across batches; they keep per-payment state (``streaming.settlement``), so
-a batch only touches the payments it names.  The error-rate stream keeps a
-sample store and recomputes only the steps a batch can affect.
+a batch only touches the payments it names.  The error-rate stream keeps
+per-series state bounded by event time (``streaming.rates``).
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import counted_request, effective_status, sanitize_path, utc_day
+from ..functions.columns import counted_request, effective_status, sanitize_path
 from ..operators import intake, lifecycle, queue, timeseries
-from . import settlement
+from . import rates, settlement
 from ..session import run_folder
 from ..sources.tables import load_table
 from .io import batch_written, read_batches, run_available, stream_table, write_batch_once
@@ -57,44 +57,30 @@ def request_metrics_stream(spark: SparkSession, base_dir: str, run_dir: str | No
 
 # error_rate_stream -------------------------------------------------------------
 
-SAMPLE_SCHEMA = "metric string, labels map<string,string>, ts timestamp, value double, day date"
-STEP_SCHEMA = "t timestamp, value double"
+RATE_ROWS = rates.RATE_OUTPUT
+# How long after newer samples a sample may still arrive.
+SAMPLE_LATENESS_S = 600
 
 
 def error_rate_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
+                      step_s: int = timeseries.DEFAULT_STEP_S,
+                      lateness_s: int = SAMPLE_LATENESS_S) -> DataFrame:
     """The five-minute HTTP error rate, kept current as samples arrive in any order.
 
-    Samples of the request counter are kept in a store sorted by time.  A
-    batch recomputes only the steps its samples can affect -- from its
-    oldest sample to five minutes after its newest -- from every stored
-    sample in reach, so late and repeated samples give the batch result.
+    Rates are taken per series in keyed state (``streaming.rates``); a late
+    sample within ``lateness_s`` re-emits the steps it falls in, and a
+    repeated sample counts once.  The summed rate per step is taken over
+    the newest emission of every (series, step).
     """
     run = run_dir or run_folder(spark, "error_rate_stream")
-    store, steps = f"{run}/samples", f"{run}/steps"
-    src = stream_table(spark, base_dir, "metric_samples", max_files_per_trigger).where(
-        F.col("metric") == timeseries.HTTP_REQUESTS)
-    reach = timeseries.ERROR_RANGE_S
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        if batch_written(spark, steps, batch_id):
-            return
-        write_batch_once(df.withColumn("day", utc_day("ts")).sortWithinPartitions("ts"), store, batch_id)
-        span = df.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
-        if span.lo is None:
-            write_batch_once(spark.createDataFrame([], STEP_SCHEMA), steps, batch_id)
-            return
-        lo = F.lit(span.lo).cast("timestamp")
-        hi = F.lit(span.hi).cast("timestamp") + F.expr(f"INTERVAL {reach} SECONDS")
-        stored = read_batches(spark, store, SAMPLE_SCHEMA).where(
-            (F.col("day") >= F.to_date(lo - F.expr(f"INTERVAL {reach + 86400} SECONDS")))
-            & (F.col("ts") > lo - F.expr(f"INTERVAL {reach} SECONDS")) & (F.col("ts") < hi))
-        rates = timeseries.http_error_rate(stored.select("metric", "labels", "ts", "value"), step_s)
-        write_batch_once(rates.where((F.col("t") >= lo) & (F.col("t") < hi)), steps, batch_id)
-
-    run_available(src, process, f"{run}/checkpoint")
-    return _latest(read_batches(spark, steps, STEP_SCHEMA), ["t"])
+    sink = f"{run}/series_rates"
+    src = stream_table(spark, base_dir, "metric_samples", max_files_per_trigger)
+    per_series = rates.stream_counter_rates(src, timeseries.HTTP_REQUESTS, timeseries.ERROR_STATUS, step_s,
+                                            timeseries.ERROR_RANGE_S, lateness_s)
+    run_available(per_series, lambda df, bid: write_batch_once(df, sink, bid), f"{run}/checkpoint", "update")
+    latest = _latest(read_batches(spark, sink, RATE_ROWS), ["metric", "series", "t_us"])
+    return latest.groupBy(F.timestamp_micros("t_us").alias("t")).agg(F.sum("rate").alias("value"))
 
 
 # registration_stream and payment_intake_stream -----------------------------------
