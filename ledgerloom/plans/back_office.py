@@ -95,7 +95,9 @@ def back_office_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     Steps run in order: registration intake, then payment intake against
     the refreshed accounts (so a payment may name an account registered in
     the same run), settlement of the stored payments, the next snapshots,
-    new jobs, dead letters and retries, and the JSON exports of the new
+    new jobs (admitted payments and pending payments no delivery names),
+    dead letters (undecodable deliveries, payments out of scoring
+    attempts), retries as due deliveries, and the JSON exports of the new
     snapshots.  Returns one row per published output with its path and row
     count.
     """
@@ -134,12 +136,20 @@ def back_office_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     audit_next = t.audit_log.select(*AUDIT_COLUMNS).unionByName(new_audit_rows(t.audit_log, audit_new))
     audit_path = put("audit_log", audit_next)
 
+    # New jobs: every admitted payment, plus stored PENDING payments no delivery names yet.
     jobs_new = judged.where(F.col("outcome") == "accepted").select(
-        "payment_id", queue.job_body("payment_id").alias("body"))
+        "payment_id", queue.job_body("payment_id").alias("body")).unionByName(
+        queue.job_enqueue(t.payments, t.job_messages))
     put("job_messages_new", jobs_new)
     put("job_dead_letter", queue.decode_jobs(t.job_messages).where("malformed").select(
         "delivery_id", "ts", "body"))
-    put("job_retry", queue.job_retry_split(t.job_messages, t.payments).where(F.col("outcome") == "retry"))
+    # Retries go back to the job source as deliveries due at their retry time.
+    retry = queue.job_retry_split(t.job_messages, t.payments).where(F.col("outcome") == "retry")
+    put("job_retry", retry.select("delivery_id", F.col("not_before").alias("ts"),
+                                  queue.job_body("payment_id").alias("body"),
+                                  F.lit(True).alias("redelivered"), "attempt"))
+    rounds = queue.settlement_rounds(t.job_messages, t.payments, t.processor_responses)
+    put("scoring_dead_letter", rounds.where(F.col("final") == "dead"))
 
     users_df = spark.read.parquet(users_path)
     payments_df = spark.read.parquet(payments_path)
