@@ -104,3 +104,16 @@ def run_available(stream_df: DataFrame, process_batch, checkpoint_dir: str,
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"stream failed: {q.exception()}")
+
+
+def latest_batch(spark: SparkSession, sink_dir: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """The newest written micro-batch (optionally older than ``before``), or None."""
+    done = {b: p for b, p in _complete_attempts(spark, sink_dir).items() if before is None or b < before}
+    if not done:
+        return None
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(done[max(done)])
+
+
+def read_batch(spark: SparkSession, sink_dir: str, batch_id: int, schema: str) -> DataFrame | None:
+    path = _complete_attempts(spark, sink_dir).get(batch_id)
+    return None if path is None else spark.read.schema(f"{schema}, batch_id bigint").parquet(path)

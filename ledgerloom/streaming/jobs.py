@@ -23,7 +23,8 @@ from ..operators import intake, lifecycle, queue, timeseries
 from . import rates, settlement
 from ..session import run_folder
 from ..sources.tables import load_table
-from .io import batch_written, read_batches, run_available, stream_table, write_batch_once
+from .io import (batch_written, latest_batch, read_batch, read_batches, run_available, stream_table,
+                 write_batch_once)
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -130,30 +131,43 @@ PAYMENT_OUT = ("seq bigint, ts timestamp, outcome string, payment_id bigint, sen
                "malformed boolean, quarantined_body string")
 
 
+MARK_SCHEMA = "max_id bigint"
+
+
 def payment_intake_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Payment intake over submissions arriving in seq order.
 
     Balances never move, so batches only share the payment id sequence:
-    each batch continues from the largest id written so far.  Payments,
+    each batch continues from the high-water mark the previous batch left
+    (one row per batch, so no batch rereads earlier output).  Payments,
     their CREATE_PAYMENT audit rows and job messages are derived from the
     single write of the batch's judged rows.
     """
     run = run_dir or run_folder(spark, "payment_intake_stream")
-    sink = f"{run}/judged"
+    sink, marks = f"{run}/judged", f"{run}/id_marks"
     users = load_table(spark, base_dir, "users")
     payments = load_table(spark, base_dir, "payments")
     src = stream_table(spark, base_dir, "payment_requests", max_files_per_trigger)
 
     def process(df: DataFrame, batch_id: int) -> None:
-        if batch_written(spark, sink, batch_id):
+        if batch_written(spark, marks, batch_id):
             return
-        prior = read_batches(spark, sink, PAYMENT_OUT).agg(F.max("payment_id").alias("max_id"))
-        judged = intake.judge_payments(df, users, payments, prior).join(
-            df.select(F.col("seq").alias("b_seq"), "body"), F.col("seq") == F.col("b_seq"))
-        write_batch_once(judged.select(
-            *[c.split()[0] for c in PAYMENT_OUT.split(", ") if c.split()[0] != "quarantined_body"],
-            F.when(F.col("malformed"), F.col("body")).alias("quarantined_body")), sink, batch_id)
+        prior = latest_batch(spark, marks, MARK_SCHEMA, before=batch_id)
+        prior = None if prior is None else prior.select("max_id")
+        if not batch_written(spark, sink, batch_id):
+            judged = intake.judge_payments(df, users, payments, prior).join(
+                df.select(F.col("seq").alias("b_seq"), "body"), F.col("seq") == F.col("b_seq"))
+            write_batch_once(judged.select(
+                *[c.split()[0] for c in PAYMENT_OUT.split(", ") if c.split()[0] != "quarantined_body"],
+                F.when(F.col("malformed"), F.col("body")).alias("quarantined_body")), sink, batch_id)
+        written = read_batch(spark, sink, batch_id, PAYMENT_OUT).agg(F.max("payment_id").alias("batch_max"))
+        if prior is not None:
+            written = written.crossJoin(prior)
+            mark = F.greatest("batch_max", "max_id")
+        else:
+            mark = F.col("batch_max")
+        write_batch_once(written.select(mark.alias("max_id")), marks, batch_id)
 
     run_available(src, process, f"{run}/checkpoint")
     return read_batches(spark, sink, PAYMENT_OUT).select(
