@@ -85,11 +85,6 @@ def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
                 kept["stored"] = {"status": r["p_status"], "fraud_score": None if pd.isna(r["p_fraud_score"]) else int(r["p_fraud_score"]),
                                   "approved_by": _id(r["p_approved_by"]),
                                   "rejection_reason": r["p_rejection_reason"], "processed_at": _micros(r["p_processed_at"])}
-            if not r["is_staff"]:
-                out.append(dict(row_kind="decision", payment_id=payment_id, seq=int(r["seq"]), ts=_stamp(_micros(r["ts"])),
-                                banker_id=_id(r["banker_id"]), decision=r["status"], outcome="forbidden",
-                                reason=r["reason"]))
-                continue
             events.append({"ts": _micros(r["ts"]), "seq": int(r["seq"]), "is_result": bool(r["is_result"]),
                            "status": r["status"],
                            "fraud_score": None if pd.isna(r["fraud_score"]) else int(r["fraud_score"]),
@@ -126,18 +121,30 @@ def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
                         rejection_reason=cur["rejection_reason"],
                         processed_at=_stamp(cur["processed_at"]),
                         changed=changed))
+    # Object columns of Python ints and None convert to Arrow exactly.
     frame = pd.DataFrame(out, columns=_OUT_COLS, dtype=object)
-    for c in ("fraud_score",):
-        frame[c] = frame[c].astype("Int32")
-    for c in ("approved_by", "seq", "banker_id", "payment_id"):
-        frame[c] = frame[c].astype("Int64")
     for c in ("processed_at", "ts"):
         frame[c] = pd.to_datetime(frame[c])
-    frame["changed"] = frame["changed"].astype("boolean")
     yield frame
 
 
 def fold_stream(events: DataFrame) -> DataFrame:
-    """Current state and decision outcomes of every payment a batch touches."""
-    return events.groupBy("payment_id").applyInPandasWithState(
+    """Current state and decision outcomes of every payment a batch touches.
+
+    Only events of stored PENDING payments need state.  A decision by
+    non-staff is forbidden, and a decision on any other payment is
+    not_pending whatever else arrives; results for such payments are
+    ignored.  Those rows bypass the keyed fold.
+    """
+    pending = F.coalesce(F.col("p_status") == F.lit(PENDING), F.lit(False))
+    stateful = events.where(pending & F.col("is_staff"))
+    folded = stateful.groupBy("payment_id").applyInPandasWithState(
         _fold, FOLD_OUTPUT, FOLD_STATE, "update", GroupStateTimeout.NoTimeout)
+    fixed = events.where(~F.col("is_result") & ~(pending & F.col("is_staff"))).select(
+        F.lit("decision").alias("row_kind"), "payment_id", F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("int").alias("fraud_score"), F.lit(None).cast("bigint").alias("approved_by"),
+        F.lit(None).cast("string").alias("rejection_reason"), F.lit(None).cast("timestamp").alias("processed_at"),
+        F.lit(None).cast("boolean").alias("changed"), "seq", "ts", F.col("banker_id").cast("bigint").alias("banker_id"),
+        F.col("status").alias("decision"),
+        F.when(~F.col("is_staff"), F.lit("forbidden")).otherwise(F.lit("not_pending")).alias("outcome"), "reason")
+    return folded.unionByName(fixed)
