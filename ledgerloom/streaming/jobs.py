@@ -8,8 +8,8 @@ checkpoint root is used.  Each job returns its final result, read back
 from what the stream wrote.
 
 Decisions and settlement race processor replies in ``(ts, seq)`` order
-across batches; they keep per-payment state (``streaming.settlement``), so
-a batch only touches the payments it names.  The error-rate stream keeps
+across batches; they keep each payment's events in Spark's state store
+(``streaming.settlement``), so a batch only touches the payments it names.  The error-rate stream keeps
 per-series state bounded by event time (``streaming.rates``).
 """
 
@@ -186,37 +186,42 @@ def payment_intake_stream_outputs(spark: SparkSession, run_dir: str) -> dict[str
 # decision_stream and settlement_stream ------------------------------------------
 
 
-def _fold_run(spark: SparkSession, base_dir: str, run: str, max_files_per_trigger) -> DataFrame:
-    """Run the keyed settlement fold over both event streams; returns its written rows."""
+def _fold_run(spark: SparkSession, base_dir: str, run: str, max_files_per_trigger) -> tuple[str, str]:
+    """Run the keyed settlement fold over both event streams; returns its two sink folders."""
     users = load_table(spark, base_dir, "users")
     payments = load_table(spark, base_dir, "payments")
     decisions = stream_table(spark, base_dir, "staff_decisions", max_files_per_trigger)
     replies = stream_table(spark, base_dir, "processor_responses", max_files_per_trigger)
-    folded = settlement.fold_stream(settlement.stream_events(decisions, replies, users, payments))
-    sink = f"{run}/folded"
-    run_available(folded, lambda df, bid: write_batch_once(df, sink, bid), f"{run}/checkpoint", "update")
-    return read_batches(spark, sink, settlement.FOLD_OUTPUT)
+    collected = settlement.collect_events(settlement.stream_events(decisions, replies, users, payments))
+    states_sink, decisions_sink = f"{run}/states", f"{run}/decisions"
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        states, outcomes = settlement.fold_collected(df)
+        write_batch_once(states, states_sink, batch_id)
+        write_batch_once(outcomes, decisions_sink, batch_id)
+
+    run_available(collected, process, f"{run}/checkpoint", "update")
+    return states_sink, decisions_sink
 
 
 OUTCOME_COLUMNS = ("seq", "payment_id", "banker_id", "decision", "outcome", "reason")
 
 
-def _final_outcomes(rows: DataFrame) -> DataFrame:
-    dec = rows.where(F.col("row_kind") == "decision").select("seq", "ts", *OUTCOME_COLUMNS[1:], "batch_id")
-    return _latest(dec, ["seq"])
+def _final_outcomes(spark: SparkSession, decisions_sink: str) -> DataFrame:
+    return _latest(read_batches(spark, decisions_sink, settlement.DECISION_ROWS), ["seq"])
 
 
 def decision_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Staff decisions judged as they arrive, racing processor replies in (ts, seq) order."""
     run = run_dir or run_folder(spark, "decision_stream")
-    return _final_outcomes(_fold_run(spark, base_dir, run, max_files_per_trigger)).select(*OUTCOME_COLUMNS)
+    _, decisions_sink = _fold_run(spark, base_dir, run, max_files_per_trigger)
+    return _final_outcomes(spark, decisions_sink).select(*OUTCOME_COLUMNS)
 
 
 def decision_stream_audit(spark: SparkSession, run_dir: str) -> DataFrame:
     """Audit rows of the decisions a stream run applied, one per decision."""
-    rows = read_batches(spark, f"{run_dir}/folded", settlement.FOLD_OUTPUT)
-    return lifecycle.decision_audit_rows(_final_outcomes(rows))
+    return lifecycle.decision_audit_rows(_final_outcomes(spark, f"{run_dir}/decisions"))
 
 
 STATE_COLUMNS = ("status", "fraud_score", "approved_by", "rejection_reason", "processed_at", "changed")
@@ -227,14 +232,14 @@ def settlement_stream(spark: SparkSession, base_dir: str, run_dir: str | None =
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Settlement over processor replies, staff decisions and job deliveries as streams.
 
-    Replies and decisions are folded per payment in keyed state, so a late
+    Replies and decisions are folded per payment from keyed state, so a late
     event takes its (ts, seq) place and an event after a terminal one never
     applies.  Job deliveries run as a second stream: undecodable ones go to
     the dead-letter output, jobs naming no payment to the retry output.
     """
     run = run_dir or run_folder(spark, "settlement_stream")
     payments = load_table(spark, base_dir, "payments")
-    rows = _fold_run(spark, base_dir, run, max_files_per_trigger)
+    states_sink, _ = _fold_run(spark, base_dir, run, max_files_per_trigger)
     jobs = queue.decode_jobs(stream_table(spark, base_dir, "job_messages", max_files_per_trigger))
     known = payments.select(F.col("id").alias("known_id")).distinct()
     routed = jobs.join(known, F.col("payment_id") == F.col("known_id"), "left").select(
@@ -244,8 +249,7 @@ def settlement_stream(spark: SparkSession, base_dir: str, run_dir: str | None =
         F.when(F.col("malformed"), F.col("body")).alias("body"))
     job_sink = f"{run}/jobs"
     run_available(routed, lambda df, bid: write_batch_once(df, job_sink, bid), f"{run}/jobs_checkpoint")
-    latest = _latest(rows.where(F.col("row_kind") == "state").select("payment_id", *STATE_COLUMNS, "batch_id"),
-                     ["payment_id"])
+    latest = _latest(read_batches(spark, states_sink, settlement.STATE_ROWS), ["payment_id"])
     latest = latest.select(F.col("payment_id").alias("s_id"), *[F.col(c).alias(f"s_{c}") for c in STATE_COLUMNS])
     j = payments.join(latest, F.col("id") == F.col("s_id"), "left")
     has = F.col("s_id").isNotNull()

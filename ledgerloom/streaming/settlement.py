@@ -1,24 +1,19 @@
-"""Keyed streaming settlement: per-payment state instead of rescanning history.
-
-Processor replies and staff decisions arrive as streams, joined to the
-stored payment they name.  Events are grouped by payment and folded in
-``applyInPandasWithState``: the state of a payment holds its events up to
-(and including) its first terminal event -- later events can never apply,
-whatever arrives afterwards, because the first terminal event can only
-move earlier.  Each micro-batch therefore touches only the payments it
-names, and emits their current state and the outcome of each of their
-decisions.  State is never evicted: a terminal payment must stay terminal.
+"""Keyed streaming settlement on Spark's state store.
+
+Processor replies and staff decisions arrive as streams and are joined to
+the stored payment they name.  A streaming aggregation keyed by payment
+keeps each payment's events in the state store (``collect_list``); in
+update mode every micro-batch emits the payments it touched with all of
+their events, and the fold is evaluated on those rows with higher-order
+functions: sort by (ts, seq), take the first terminal event, and the last
+pending result before it.  Only the touched payments are read and folded;
+nothing is evicted, so a terminal payment stays terminal.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import empty_as_null
 from ..operators.lifecycle import staff_ids
@@ -26,18 +21,20 @@ from ..operators.processor import classify_responses
 from ..operators.vocabulary import PENDING
 from ..sources.decode import decode_rejection_body
 
-FOLD_OUTPUT = ("row_kind string, payment_id bigint, status string, fraud_score int, approved_by bigint, "
-               "rejection_reason string, processed_at timestamp, changed boolean, seq bigint, "
-               "ts timestamp, banker_id bigint, decision string, outcome string, reason string")
-FOLD_STATE = "events string"
-_OUT_COLS = [c.split()[0] for c in FOLD_OUTPUT.split(", ")]
+EVENT_FIELDS = ("ts", "seq", "is_result", "status", "fraud_score", "reason", "banker_id", "is_staff")
+STORED_FIELDS = ("p_id", "p_status", "p_fraud_score", "p_approved_by", "p_rejection_reason", "p_processed_at")
+
+STATE_ROWS = ("payment_id bigint, status string, fraud_score int, approved_by bigint, rejection_reason string, "
+              "processed_at timestamp, changed boolean")
+DECISION_ROWS = ("seq bigint, ts timestamp, payment_id bigint, banker_id bigint, decision string, "
+                 "outcome string, reason string")
 
 
 def stream_events(decisions: DataFrame, replies: DataFrame, users: DataFrame, payments: DataFrame) -> DataFrame:
     """Fold events of both streams with the stored payment fields attached.
 
     Retry replies are not events.  Decisions by non-staff are kept with
-    ``is_staff`` false: they are judged forbidden without touching state.
+    ``is_staff`` false: they are judged forbidden and never apply.
     """
     res = classify_responses(replies).where(F.col("kind") == "result").select(
         "payment_id", "ts", "seq", F.lit(True).alias("is_result"), "status", "fraud_score", "reason",
@@ -52,99 +49,53 @@ def stream_events(decisions: DataFrame, replies: DataFrame, users: DataFrame, pa
         F.col("id").alias("p_id"), F.col("status").alias("p_status"), F.col("fraud_score").alias("p_fraud_score"),
         F.col("approved_by").alias("p_approved_by"), F.col("rejection_reason").alias("p_rejection_reason"),
         F.col("processed_at").alias("p_processed_at"))
-    j = res.unionByName(dec).join(stored, F.col("payment_id") == F.col("p_id"), "left")
-    # Nullable 64-bit ids travel as text: pandas would turn them into floats.
-    return j.select(*[F.col(c).cast("string").alias(c) if c in _TEXT_IDS else F.col(c) for c in j.columns])
-
-
-_TEXT_IDS = ("banker_id", "p_id", "p_approved_by")
-
-
-def _id(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else int(v)
-
-
-def _micros(ts) -> int | None:
-    # Timestamps reach pandas as naive session-time values; the round trip
-    # through micros keeps them exactly.
-    return None if ts is None or pd.isna(ts) else pd.Timestamp(ts).value // 1000
-
-
-def _stamp(us):
-    return None if us is None else pd.Timestamp(us * 1000)
-
-
-def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (payment_id,) = key
-    kept = json.loads(state.get[0]) if state.exists else {"stored": None, "events": []}
-    events = kept["events"]
-    out = []
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            if kept["stored"] is None and _id(r["p_id"]) is not None:
-                kept["stored"] = {"status": r["p_status"], "fraud_score": None if pd.isna(r["p_fraud_score"]) else int(r["p_fraud_score"]),
-                                  "approved_by": _id(r["p_approved_by"]),
-                                  "rejection_reason": r["p_rejection_reason"], "processed_at": _micros(r["p_processed_at"])}
-            events.append({"ts": _micros(r["ts"]), "seq": int(r["seq"]), "is_result": bool(r["is_result"]),
-                           "status": r["status"],
-                           "fraud_score": None if pd.isna(r["fraud_score"]) else int(r["fraud_score"]),
-                           "reason": r["reason"],
-                           "banker_id": _id(r["banker_id"])})
-    events.sort(key=lambda e: (e["ts"], e["seq"]))
-    stored = kept["stored"]
-    cur = dict(stored) if stored else None
-    pending = stored is not None and stored["status"] == PENDING
-    changed = False
-    terminal_at = None
-    for i, e in enumerate(events):
-        applies = pending and terminal_at is None
-        if not e["is_result"]:
-            out.append(dict(row_kind="decision", payment_id=payment_id, seq=e["seq"], ts=_stamp(e["ts"]),
-                            banker_id=e["banker_id"], decision=e["status"],
-                            outcome="applied" if applies else "not_pending", reason=e["reason"]))
-        if applies:
-            changed = True
-            cur.update(status=e["status"], rejection_reason=e["reason"], processed_at=e["ts"])
-            if e["is_result"]:
-                cur["fraud_score"] = e["fraud_score"]
-            else:
-                cur["approved_by"] = e["banker_id"]
-            if e["status"] != PENDING:
-                terminal_at = i
-    if terminal_at is not None:
-        # Events after the first terminal one can never apply again.
-        kept["events"] = events[:terminal_at + 1]
-    state.update((json.dumps(kept),))
-    if cur is not None:
-        out.append(dict(row_kind="state", payment_id=payment_id, status=cur["status"],
-                        fraud_score=cur["fraud_score"], approved_by=cur["approved_by"],
-                        rejection_reason=cur["rejection_reason"],
-                        processed_at=_stamp(cur["processed_at"]),
-                        changed=changed))
-    # Object columns of Python ints and None convert to Arrow exactly.
-    frame = pd.DataFrame(out, columns=_OUT_COLS, dtype=object)
-    for c in ("processed_at", "ts"):
-        frame[c] = pd.to_datetime(frame[c])
-    yield frame
-
-
-def fold_stream(events: DataFrame) -> DataFrame:
-    """Current state and decision outcomes of every payment a batch touches.
-
-    Only events of stored PENDING payments need state.  A decision by
-    non-staff is forbidden, and a decision on any other payment is
-    not_pending whatever else arrives; results for such payments are
-    ignored.  Those rows bypass the keyed fold.
-    """
-    pending = F.coalesce(F.col("p_status") == F.lit(PENDING), F.lit(False))
-    stateful = events.where(pending & F.col("is_staff"))
-    folded = stateful.groupBy("payment_id").applyInPandasWithState(
-        _fold, FOLD_OUTPUT, FOLD_STATE, "update", GroupStateTimeout.NoTimeout)
-    fixed = events.where(~F.col("is_result") & ~(pending & F.col("is_staff"))).select(
-        F.lit("decision").alias("row_kind"), "payment_id", F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("int").alias("fraud_score"), F.lit(None).cast("bigint").alias("approved_by"),
-        F.lit(None).cast("string").alias("rejection_reason"), F.lit(None).cast("timestamp").alias("processed_at"),
-        F.lit(None).cast("boolean").alias("changed"), "seq", "ts", F.col("banker_id").cast("bigint").alias("banker_id"),
-        F.col("status").alias("decision"),
-        F.when(~F.col("is_staff"), F.lit("forbidden")).otherwise(F.lit("not_pending")).alias("outcome"), "reason")
-    return folded.unionByName(fixed)
+    return res.unionByName(dec).join(stored, F.col("payment_id") == F.col("p_id"), "left")
+
+
+def collect_events(events: DataFrame) -> DataFrame:
+    """Streaming aggregation: every event of a payment, and its stored fields."""
+    return events.groupBy("payment_id").agg(
+        F.collect_list(F.struct(*EVENT_FIELDS)).alias("evs"),
+        F.max(F.struct(*STORED_FIELDS)).alias("stored"))
+
+
+def _before(e: Column, t: Column) -> Column:
+    return t.isNull() | (e["ts"] < t["ts"]) | ((e["ts"] == t["ts"]) & (e["seq"] < t["seq"]))
+
+
+def fold_collected(collected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(payment states, decision outcomes) of the payments in a micro-batch."""
+    stored = F.col("stored")
+    pending = F.coalesce(stored["p_status"] == F.lit(PENDING), F.lit(False))
+    ordered = F.array_sort(F.filter("evs", lambda e: e["is_staff"]))
+    terms = F.filter(ordered, lambda e: e["status"] != F.lit(PENDING))
+    f = collected.select("payment_id", "evs", stored.alias("stored"), pending.alias("pending"),
+                         ordered.alias("ordered"),
+                         F.when(pending, F.try_element_at(terms, F.lit(1))).alias("t"))
+    t = F.col("t")
+    before = F.filter("ordered", lambda e: e["is_result"] & (e["status"] == F.lit(PENDING)) & _before(e, t))
+    f = f.withColumn("p", F.when(F.col("pending"), F.try_element_at(before, F.lit(-1))))
+    p = F.col("p")
+    changed = t.isNotNull() | p.isNotNull()
+    states = f.where(F.col("stored.p_id").isNotNull()).select(
+        "payment_id",
+        F.when(t.isNotNull(), t["status"]).when(p.isNotNull(), F.lit(PENDING))
+         .otherwise(F.col("stored.p_status")).alias("status"),
+        F.when(t.isNotNull() & t["is_result"], t["fraud_score"]).when(p.isNotNull(), p["fraud_score"])
+         .otherwise(F.col("stored.p_fraud_score")).alias("fraud_score"),
+        F.when(t.isNotNull() & ~t["is_result"], t["banker_id"]).otherwise(F.col("stored.p_approved_by")).alias("approved_by"),
+        F.when(t.isNotNull(), t["reason"]).when(p.isNotNull(), p["reason"])
+         .otherwise(F.col("stored.p_rejection_reason")).alias("rejection_reason"),
+        F.when(t.isNotNull(), t["ts"]).when(p.isNotNull(), p["ts"])
+         .otherwise(F.col("stored.p_processed_at")).alias("processed_at"),
+        changed.alias("changed"))
+    d = f.select("payment_id", "t", F.explode(F.filter("evs", lambda e: ~e["is_result"])).alias("e"))
+    e = F.col("e")
+    applied = t.isNotNull() & ~t["is_result"] & (t["seq"] == e["seq"])
+    decisions = d.select(
+        e["seq"].alias("seq"), e["ts"].alias("ts"), "payment_id", e["banker_id"].alias("banker_id"),
+        e["status"].alias("decision"),
+        F.when(~e["is_staff"], F.lit("forbidden")).when(F.coalesce(applied, F.lit(False)), F.lit("applied"))
+         .otherwise(F.lit("not_pending")).alias("outcome"),
+        e["reason"].alias("reason"))
+    return states, decisions
