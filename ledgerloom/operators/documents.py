@@ -54,9 +54,7 @@ def audit_documents(audit_log: DataFrame) -> DataFrame:
 def client_history_documents(users: DataFrame, payments: DataFrame, audit_log: DataFrame,
                              limit=None) -> DataFrame:
     """``user_id, doc``: profile, statistics, newest 100 payments and newest audit entries."""
-    hist = client_histories(users, payments, audit_log, limit)
-    profile = users.select(F.col("id").alias("p_id"), F.struct(*user_fields()).alias("user"))
-    j = hist.join(profile, F.col("user_id") == F.col("p_id"))
+    j = client_histories(users, payments, audit_log, limit, carry=[F.struct(*user_fields()).alias("user")])
     pays = F.transform("payments", lambda p: F.struct(
         p["id"].alias("id"), p["amount_cents"].alias("amount"), p["status"].alias("status"),
         rfc3339(p["created_at"]).alias("created_at")))

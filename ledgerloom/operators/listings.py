@@ -275,8 +275,11 @@ def _ranked_array(df: DataFrame, key: str, fields, name: str) -> DataFrame:
 
 
 def client_histories(users: DataFrame, payments: DataFrame, audit_log: DataFrame,
-                     limit=None) -> DataFrame:
-    """For every account: its statistics, newest 100 payments and newest audit entries."""
+                     limit=None, carry=()) -> DataFrame:
+    """For every account: its statistics, newest 100 payments and newest audit entries.
+
+    ``carry`` are extra account columns passed through to the result.
+    """
     k = request_limit(limit)
     stats = client_stats(users, payments)
     pays = top_k_per_key(payment_parties(payments.select(*HISTORY_PAYMENT_FIELDS, "sender_id", "recipient_id")),
@@ -285,10 +288,11 @@ def client_histories(users: DataFrame, payments: DataFrame, audit_log: DataFrame
     audit = top_k_per_key(audit_log.where(F.col("user_id").isNotNull()).select(
         "user_id", *HISTORY_AUDIT_FIELDS), ["user_id"], newest_first(), k)
     audit = _ranked_array(audit, "user_id", HISTORY_AUDIT_FIELDS, "audit")
-    base = users.select(F.col("id").alias("user_id"), "role")
+    base = users.select(F.col("id").alias("user_id"), "role", *carry)
     out = base.join(stats, "user_id", "left").join(pays, "user_id", "left").join(audit, "user_id", "left")
     return out.select(
         "user_id", "role",
         F.struct(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in CLIENT_STAT_COLUMNS]).alias("stats"),
         F.coalesce("payments", F.array().cast(pays.schema["payments"].dataType)).alias("payments"),
-        F.coalesce("audit", F.array().cast(audit.schema["audit"].dataType)).alias("audit"))
+        F.coalesce("audit", F.array().cast(audit.schema["audit"].dataType)).alias("audit"),
+        *[c for c in out.columns if c not in ("user_id", "role", *CLIENT_STAT_COLUMNS, "payments", "audit")])
