@@ -345,44 +345,58 @@ DASHBOARD_PANELS = (
 )
 
 
+def _panel_tags(panels) -> Column:
+    """For a row of a prepared series, the (panel, series) pairs it contributes to."""
+    tags = []
+    for panel, kind, metric, matchers, by, _ in panels:
+        cond = (F.col("metric") == F.lit(metric)) & matcher_condition(matchers)
+        group = label_group(by) if kind in ("gauge_sum", "rate_sum") else F.col("labels")
+        tags.append(F.when(cond, F.struct(F.lit(panel).alias("panel"), group.alias("series"))))
+    return F.array_compact(F.array(*tags))
+
+
 def dashboard_refresh(samples: DataFrame, range_start=None, range_end=None,
                       step_s: int = DEFAULT_STEP_S) -> DataFrame:
     """Every dashboard panel's series over a time range, as ``panel, series, t, value``.
 
     Without a range the whole table is evaluated.  Samples are cut to the
     range (plus the longest look-back) before any panel runs, so the scan
-    prunes by time.
+    prunes by time.  All series are cleaned and linked to their neighbours
+    once; the value panels then share one expansion onto steps and one
+    aggregation (each row tagged with the panels it belongs to), and so do
+    the one-minute rate panels.
     """
     s = samples
     if range_start is not None:
         s = s.where(F.col("ts") > F.lit(range_start).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_S} SECONDS"))
     if range_end is not None:
         s = s.where(F.col("ts") <= F.lit(range_end).cast("timestamp"))
-    # All series are cleaned and linked to their neighbours once; panels filter them.
     prepared = prepare(s)
-    parts = []
-    for panel, kind, metric, matchers, by, range_s in DASHBOARD_PANELS:
-        rows = pick(prepared, metric, matchers)
-        if kind == "gauge_sum":
-            df = sum_values(values_at_steps(rows, step_s), by).withColumnRenamed("group", "series")
-        elif kind == "rate_sum":
-            df = sum_values(rates_at_steps(rows, step_s, range_s), by, "rate").withColumnRenamed("group", "series")
-        elif kind == "rate":
-            df = rates_at_steps(rows, step_s, range_s).select(
-                F.col("labels").alias("series"), "t", F.col("rate").alias("value"))
-        else:
-            df = values_at_steps(rows, step_s).select(F.col("labels").alias("series"), "t", "value")
-        parts.append(df.select(F.lit(panel).alias("panel"), "series", "t", "value"))
+    value_panels = [p for p in DASHBOARD_PANELS if p[1] in ("gauge_sum", "series")]
+    rate_panels = [p for p in DASHBOARD_PANELS if p[1] in ("rate_sum", "rate")]
+    value_metrics = sorted({p[2] for p in value_panels} | {MEM_TOTAL, MEM_AVAILABLE})
+    rate_metrics = sorted({p[2] for p in rate_panels} | {CPU_SECONDS})
+    values = values_at_steps(prepared.where(F.col("metric").isin(*value_metrics)), step_s)
+    rates = rates_at_steps(prepared.where(F.col("metric").isin(*rate_metrics)), step_s, DEFAULT_RANGE_S)
+    value_out = values.select(F.explode(_panel_tags(value_panels)).alias("tag"), "t", "value").groupBy(
+        F.col("tag.panel").alias("panel"), F.col("tag.series").alias("series"), "t").agg(
+        F.sum("value").alias("value"))
+    rate_out = rates.select(F.explode(_panel_tags(rate_panels)).alias("tag"), "t", "rate").groupBy(
+        F.col("tag.panel").alias("panel"), F.col("tag.series").alias("series"), "t").agg(
+        F.sum("rate").alias("value"))
     empty = F.array().cast(NO_LABELS)
-    parts.append(error_rate_from(prepared, step_s).select(
-        F.lit("api_errors").alias("panel"), empty.alias("series"), "t", "value"))
-    parts.append(cpu_from(prepared, step_s).select(
-        F.lit("host_cpu").alias("panel"), empty.alias("series"), "t", "value"))
-    parts.append(memory_from(prepared, step_s).select(
-        F.lit("host_memory_used").alias("panel"), F.col("labels").alias("series"), "t", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    cpu = rates.where((F.col("metric") == CPU_SECONDS) & matcher_condition(IDLE_CPU)).groupBy("t").agg(
+        (F.lit(1.0) - F.avg("rate")).alias("value"))
+    total = values.where((F.col("metric") == MEM_TOTAL) & matcher_condition(NODE_JOB)).select(
+        "labels", "t", F.col("value").alias("total"))
+    avail = values.where((F.col("metric") == MEM_AVAILABLE) & matcher_condition(NODE_JOB)).select(
+        "labels", "t", F.col("value").alias("available"))
+    memory = total.join(avail, ["labels", "t"]).select("labels", "t", (F.col("total") - F.col("available")).alias("value"))
+    out = value_out.unionByName(rate_out).unionByName(
+        error_rate_from(prepared, step_s).select(F.lit("api_errors").alias("panel"), empty.alias("series"), "t", "value"))
+    out = out.unionByName(cpu.select(F.lit("host_cpu").alias("panel"), empty.alias("series"), "t", "value"))
+    out = out.unionByName(memory.select(F.lit("host_memory_used").alias("panel"), F.col("labels").alias("series"),
+                                        "t", "value"))
     if range_start is not None:
         out = out.where(F.col("t") >= F.lit(range_start).cast("timestamp"))
     return out

@@ -170,3 +170,35 @@ def test_latest_values_and_alerts_run(spark):
             assert (a.last_t - a.first_t).total_seconds() >= 300
     panels = {r.panel for r in jobs.dashboard_refresh(spark, base).select("panel").distinct().collect()}
     assert {"targets_up", "api_request_rate", "api_errors", "host_cpu"} <= panels
+
+
+def test_dashboard_panels_equal_standalone_jobs(spark):
+    from pyspark.sql import functions as F
+    base = sf_dir()
+    samples = spark.read.parquet(f"{base}/metric_samples.parquet")
+    dash = timeseries.dashboard_refresh(samples).cache()
+
+    def rows(df):
+        return {(labels_key(r.series), us(r.t)): r.value for r in df.collect()}
+
+    for panel, kind, metric, matchers, by, range_s in timeseries.DASHBOARD_PANELS:
+        got = rows(dash.where(F.col("panel") == panel).select("series", "t", "value"))
+        if kind == "gauge_sum":
+            want = timeseries.gauge_sums(samples, metric, matchers, by).withColumnRenamed("group", "series")
+        elif kind == "rate_sum":
+            want = timeseries.rate_sums(samples, metric, matchers, by, range_s=range_s).withColumnRenamed("group", "series")
+        elif kind == "rate":
+            want = timeseries.counter_rates(samples, metric, matchers, range_s=range_s).select(
+                F.col("labels").alias("series"), "t", F.col("rate").alias("value"))
+        else:
+            want = timeseries.series_at_step(samples, metric, matchers).select(
+                F.col("labels").alias("series"), "t", "value")
+        want = rows(want.select("series", "t", "value"))
+        assert got.keys() == want.keys(), panel
+        for k, v in want.items():
+            assert got[k] == pytest.approx(v), panel
+    cpu = {us(r.t): r.value for r in dash.where("panel = 'host_cpu'").collect()}
+    assert cpu == pytest.approx({us(r.t): r.value for r in timeseries.cpu_utilisation(samples).collect()})
+    errors = {us(r.t): r.value for r in dash.where("panel = 'api_errors'").collect()}
+    assert errors == pytest.approx({us(r.t): r.value for r in timeseries.http_error_rate(samples).collect()})
+    dash.unpersist()
