@@ -172,3 +172,23 @@ def banker_daily_decisions(outcomes: DataFrame) -> DataFrame:
         F.count_if((o == "applied") & (d == "REJECTED")).alias("applied_rejected"),
         F.count_if(o == "not_pending").alias("not_pending"),
         F.count_if(o == "forbidden").alias("forbidden"))
+
+
+def settlement_paths(payments: DataFrame, processor_responses: DataFrame, staff_decisions: DataFrame,
+                     users: DataFrame) -> DataFrame:
+    """How payments were settled: per UTC day of settlement, path and final status.
+
+    Covers payments whose settlement this run decided (a terminal status
+    from a processor result or a staff decision).  ``path`` is ``processor``
+    or ``staff``; waits run from creation to settlement, in seconds.
+    """
+    events = result_events(processor_responses).unionByName(
+        decision_events(decoded_decisions(staff_decisions, users)))
+    changes = fold_changes(events, payments).where(F.col("new_status") != PENDING)
+    j = changes.join(payments.select(F.col("id").alias("pid"), "created_at"),
+                     F.col("payment_id") == F.col("pid"))
+    wait_s = (F.unix_micros("new_processed_at") - F.unix_micros("created_at")) / F.lit(1e6)
+    path = F.when(F.col("applied_decision_seq").isNotNull(), F.lit("staff")).otherwise(F.lit("processor"))
+    return j.groupBy(utc_day("new_processed_at").alias("day"), path.alias("path"),
+                     F.col("new_status").alias("status")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(wait_s).alias("avg_wait_s"), F.max(wait_s).alias("max_wait_s"))

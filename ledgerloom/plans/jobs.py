@@ -267,3 +267,8 @@ def stale_pending_payments(spark: SparkSession, base_dir: str,
 
 def payment_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payment_type_mix(Tables(spark, base_dir).payments)
+
+
+def settlement_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return lifecycle.settlement_paths(t.payments, t.processor_responses, t.staff_decisions, t.users)

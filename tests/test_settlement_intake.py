@@ -181,3 +181,29 @@ def test_request_build_matches_sql(spark, where, base):
     from .compare import assert_same
     base = base()
     assert_same(jobs.processor_request_build(spark, base), processor.PROCESSOR_REQUEST_BUILD_SQL, base)
+
+
+def test_settlement_paths_match_model(spark):
+    import datetime as dt
+
+    base = sf_dir()
+    pays = rows(spark, base, "payments")
+    decisions = rows(spark, base, "staff_decisions")
+    state, outcomes = models.settle(pays, rows(spark, base, "processor_responses"), decisions,
+                                    rows(spark, base, "users"))
+    created = {p["id"]: p["created_at"] for p in pays}
+    stored = {p["id"]: p["status"] for p in pays}
+    by_decision = {d["payment_id"] for d in decisions if outcomes.get(d["seq"], ("",))[0] == "applied"}
+    want = {}
+    for pid, st in state.items():
+        if not st["changed"] or st["status"] == "PENDING" or stored[pid] != "PENDING":
+            continue
+        key = (st["processed_at"].date(), "staff" if pid in by_decision else "processor", st["status"])
+        w = (st["processed_at"] - created[pid]) / dt.timedelta(seconds=1)
+        n, total, mx = want.get(key, (0, 0.0, None))
+        want[key] = (n + 1, total + w, w if mx is None else max(mx, w))
+    got = {(r.day, r.path, r.status): (r.n, r.avg_wait_s, r.max_wait_s)
+           for r in jobs.settlement_paths(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, total, mx) in want.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(total / n) and got[k][2] == pytest.approx(mx)
