@@ -46,8 +46,7 @@ def _rate_fn(step_us: int, range_us: int, lateness_us: int):
         samples = {int(k): v for k, v in kept.items()}
         new = []
         for pdf in batches:
-            us = pdf["ts"].astype("int64") // 1000
-            for t, v in zip(us.tolist(), pdf["value"].tolist()):
+            for t, v in zip(pdf["us"].tolist(), pdf["value"].tolist()):
                 samples[t] = max(samples.get(t, v), v)
                 new.append(t)
         out = []
@@ -71,7 +70,8 @@ def stream_counter_rates(samples: DataFrame, metric: str, matchers: Sequence[Mat
                          range_s: int, lateness_s: int) -> DataFrame:
     """Per-series counter rates at every affected step of a sample stream."""
     sel = select_series(samples, metric, matchers).where(~F.isnan("value"))
-    sel = sel.select("metric", F.to_json("labels").alias("series"), "ts", "value")
+    # Epoch microseconds from the JVM: no time-zone conversion on the way to pandas.
+    sel = sel.select("metric", F.to_json("labels").alias("series"), F.unix_micros("ts").alias("us"), "value")
     fn = _rate_fn(step_s * MICROS_PER_SECOND, range_s * MICROS_PER_SECOND, lateness_s * MICROS_PER_SECOND)
     return sel.groupBy("metric", "series").applyInPandasWithState(
         fn, RATE_OUTPUT, RATE_STATE, "update", GroupStateTimeout.NoTimeout)
