@@ -8,6 +8,7 @@ scan as pushed predicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column layouts of the stored tables and the raw inputs, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -67,9 +68,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored under ``base_dir`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def load_table(spark: SparkSession, base_dir: str, name: str, fill_defaults: bool = True) -> DataFrame:
+    """Read table ``name`` stored under ``base_dir`` with its fixed schema.
+
+    A column the stored files lack entirely takes the schema's default
+    (an older export without ``commission_cents`` reads as 0).  Nulls in
+    columns that exist are kept: finding them is a data-quality job.
+    """
+    path = table_path(base_dir, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    defaults = COLUMN_DEFAULTS.get(name)
+    if not fill_defaults or not defaults:
+        return df
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    for column, value in defaults.items():
+        if column not in stored:
+            df = df.withColumn(column, F.lit(value).cast(df.schema[column].dataType))
+    return df
 
 
 class Tables:
