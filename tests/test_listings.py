@@ -32,6 +32,7 @@ def test_request_limits():
 
 
 def test_search_patterns(spark):
+    # Accounts, names and phones made up for the test.
     users = spark.createDataFrame(
         [(7, "abc@x", "Иван", None, "CLIENT"), (8, "zz@x", "Petr", "+7 900", "CLIENT"),
          (9, "a%b@x", "Anna", "", "BANKER")],

@@ -36,6 +36,7 @@ def test_self_payment_counts_once(spark):
 
 
 def test_idle_banker_and_deciding_admin(spark):
+    # Accounts and payments made up for the test.
     users = spark.createDataFrame(
         [(1, "BANKER", "b@x", "B"), (2, "ADMIN", "a@x", "A")],
         "id bigint, role string, email string, full_name string") \

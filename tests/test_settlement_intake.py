@@ -61,6 +61,7 @@ def test_results_only_matches_model(spark):
 
 def test_lifecycle_edge_cases(spark):
     from ledgerloom.operators import lifecycle
+    # Payments, processor replies and staff decisions made up for the test.
     payments = spark.createDataFrame(
         [(1, "PENDING", 0, None, None), (2, "PENDING", 0, None, None), (3, "APPROVED", 5, 9, None)],
         "id bigint, status string, fraud_score int, approved_by bigint, rejection_reason string") \
@@ -91,6 +92,7 @@ def test_lifecycle_edge_cases(spark):
 
 
 def test_reply_classification_vectors():
+    # Processor replies made up for the test.
     assert classify_reply(200, '{"status":"COMPLETED","fraudScore":7}') == ("result", "COMPLETED", 7, None)
     assert classify_reply(429, "Rate limit exceeded") == ("result", "REJECTED", 0, "Rate limit exceeded")
     assert classify_reply(429, " \n ") == ("result", "REJECTED", 0, "processing rate limit exceeded")
@@ -107,6 +109,7 @@ def test_reply_classification_vectors():
 
 
 def test_request_build_vectors(spark):
+    # Payments made up for the test.
     from ledgerloom.operators import processor
     df = spark.createDataFrame([(42, 1, 4294967298, 12345, "SINGLE", ""), (7, -1, 2, 5, "mass_payout", "x"),
                                 (8, 3, 4, -12345, "withdrawal", None)],

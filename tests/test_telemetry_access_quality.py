@@ -85,6 +85,7 @@ def test_approx_wait_within_rank_bound(spark):
 
 
 def test_payment_visibility_rules(spark):
+    # Accounts, payments and logged requests made up for the test.
     users = spark.createDataFrame([(1, "CLIENT"), (2, "BANKER")], "id bigint, role string")
     payments = spark.createDataFrame([(10, 1, 3), (11, 3, 4)], "id bigint, sender_id bigint, recipient_id bigint")
     log = spark.createDataFrame(
