@@ -29,7 +29,12 @@ STATE_COLUMNS = ("id", "status", "fraud_score", "approved_by", "rejection_reason
 
 def result_events(processor_responses: DataFrame) -> DataFrame:
     """Processor replies that classify as results; retries are not events."""
-    c = classify_responses(processor_responses).where(F.col("kind") == "result")
+    return result_events_from(classify_responses(processor_responses))
+
+
+def result_events_from(classified: DataFrame) -> DataFrame:
+    """Fold events from already classified replies."""
+    c = classified.where(F.col("kind") == "result")
     return c.select("payment_id", "ts", "seq", F.lit(True).alias("is_result"), "status",
                     "fraud_score", "reason", F.lit(None).cast("bigint").alias("banker_id"))
 
@@ -59,13 +64,6 @@ def _pending_only(events: DataFrame, payments: DataFrame) -> DataFrame:
     return events.join(pending, F.col("payment_id") == F.col("pending_id"), "left_semi")
 
 
-def first_terminal(events: DataFrame) -> DataFrame:
-    """Per payment, the earliest event with a status other than PENDING."""
-    fields = ("ts", "seq", "is_result", "status", "fraud_score", "reason", "banker_id")
-    return events.where(F.col("status") != PENDING).groupBy("payment_id").agg(
-        F.min(F.struct(*fields)).alias("t"))
-
-
 def fold_changes(events: DataFrame, payments: DataFrame) -> DataFrame:
     """Per changed payment: the fields its applied events set.
 
@@ -142,16 +140,18 @@ def decision_outcomes(staff_decisions: DataFrame, payments: DataFrame,
     # Decoded once; the fold and the final join both read it.
     decisions = materialize(decoded_decisions(staff_decisions, users))
     events = result_events(processor_responses).unionByName(decision_events(decisions))
-    term = first_terminal(_pending_only(events, payments)).select(
-        F.col("payment_id").alias("t_payment"), F.col("t.seq").alias("t_seq"),
-        F.col("t.is_result").alias("t_is_result"))
-    j = decisions.join(term, F.col("payment_id") == F.col("t_payment"), "left")
-    applied = (F.col("t_seq") == F.col("seq")) & ~F.col("t_is_result")
+    return outcomes_from(decisions, fold_changes(events, payments))
+
+
+def outcomes_from(decisions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Decision outcomes from decoded decisions and the fold that included them."""
+    applied_seq = changes.select(F.col("payment_id").alias("c_payment"), "applied_decision_seq")
+    j = decisions.join(applied_seq, F.col("payment_id") == F.col("c_payment"), "left")
+    applied = F.coalesce(F.col("applied_decision_seq") == F.col("seq"), F.lit(False))
     outcome = (F.when(~F.col("is_staff"), F.lit("forbidden"))
-               .when(F.coalesce(applied, F.lit(False)), F.lit("applied"))
+               .when(applied, F.lit("applied"))
                .otherwise(F.lit("not_pending")))
-    return j.select("seq", "ts", "payment_id", "banker_id", "decision", outcome.alias("outcome"),
-                    "reason")
+    return j.select("seq", "ts", "payment_id", "banker_id", "decision", outcome.alias("outcome"), "reason")
 
 
 def decision_audit_rows(outcomes: DataFrame) -> DataFrame:

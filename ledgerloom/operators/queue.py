@@ -39,9 +39,12 @@ def _known_ids(payments: DataFrame) -> DataFrame:
     return payments.select(F.col("id").alias("known_id")).distinct()
 
 
-def job_retry_split(job_messages: DataFrame, payments: DataFrame) -> DataFrame:
-    """Split deliveries into done, retry and dead, with attempt numbers and retry times."""
-    jobs = materialize(decode_jobs(job_messages).drop("body"))
+def job_retry_split(job_messages: DataFrame, payments: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """Split deliveries into done, retry and dead, with attempt numbers and retry times.
+
+    ``decoded`` may pass deliveries already decoded (and materialized) by the caller.
+    """
+    jobs = decoded if decoded is not None else materialize(decode_jobs(job_messages).drop("body"))
     good = jobs.where(~F.col("malformed"))
     ranked = rank_rows(good.select("delivery_id", "ts", "payment_id"),
                        [F.asc("ts"), F.asc("delivery_id")], keys=["payment_id"],
@@ -63,9 +66,9 @@ def job_body(payment_id) -> F.Column:
     return F.concat(F.lit('{"payment_id":'), F.col(payment_id).cast("string"), F.lit("}"))
 
 
-def job_enqueue(payments: DataFrame, job_messages: DataFrame) -> DataFrame:
+def job_enqueue(payments: DataFrame, job_messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """One job for every PENDING payment that no decodable delivery names yet."""
-    named = decode_jobs(job_messages).where(~F.col("malformed")).select(
+    named = (decoded if decoded is not None else decode_jobs(job_messages)).where(~F.col("malformed")).select(
         F.col("payment_id").alias("named_id"))
     pending = payments.where(F.col("status") == PENDING).select(F.col("id").alias("payment_id"))
     todo = pending.join(named, F.col("payment_id") == F.col("named_id"), "left_anti")
@@ -73,7 +76,8 @@ def job_enqueue(payments: DataFrame, job_messages: DataFrame) -> DataFrame:
 
 
 def settlement_rounds(job_messages: DataFrame, payments: DataFrame, processor_responses: DataFrame,
-                      max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
+                      max_attempts: int = DEFAULT_MAX_ATTEMPTS, decoded: DataFrame | None = None,
+                      classified: DataFrame | None = None) -> DataFrame:
     """Scoring attempts in rounds per queued payment until a result or the attempt cap.
 
     Round k consumes each unfinished payment's k-th reply (by ts, seq).  The
@@ -81,10 +85,10 @@ def settlement_rounds(job_messages: DataFrame, payments: DataFrame, processor_re
     the number of replies, so it is computed with two aggregations instead
     of iterating rounds.
     """
-    queued = decode_jobs(job_messages).where(~F.col("malformed")).select(
+    queued = (decoded if decoded is not None else decode_jobs(job_messages)).where(~F.col("malformed")).select(
         F.col("payment_id").alias("pid")).distinct()
     part = queued.join(_known_ids(payments), F.col("pid") == F.col("known_id"), "left_semi")
-    replies = classify_responses(processor_responses).join(
+    replies = (classified if classified is not None else classify_responses(processor_responses)).join(
         part, F.col("payment_id") == F.col("pid"), "left_semi")
     first = replies.where(F.col("kind") == "result").groupBy("payment_id").agg(
         F.min(F.struct("ts", "seq", "status", "fraud_score", "reason")).alias("fr"))

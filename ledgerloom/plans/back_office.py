@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.lineage import materialize
 from ..functions.ranking import rank_rows
 from ..operators import documents, intake, lifecycle, processor, queue
 from ..session import run_folder
@@ -125,11 +126,17 @@ def back_office_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     put("payment_quarantine", intake.decode_payment_requests(t.payment_requests).where("malformed").select(
         "seq", "ts", "caller_id", "body"))
 
-    settled = lifecycle.settled_payments(t.payments, t.processor_responses, t.staff_decisions, users_next)
+    # Replies are classified, decisions and deliveries decoded, and settlement folded once;
+    # every output below reads these.
+    classified = materialize(processor.classify_responses(t.processor_responses))
+    decisions = materialize(lifecycle.decoded_decisions(t.staff_decisions, users_next))
+    jobs_decoded = materialize(queue.decode_jobs(t.job_messages))
+    events = lifecycle.result_events_from(classified).unionByName(lifecycle.decision_events(decisions))
+    changes = materialize(lifecycle.fold_changes(events, t.payments))
+    settled = lifecycle.apply_changes(t.payments, changes)
     payments_next = settled.select(*PAYMENT_COLUMNS).unionByName(intake.new_payments(judged).select(*PAYMENT_COLUMNS))
     payments_path = put("payments", payments_next)
-    outcomes = lifecycle.decision_outcomes(t.staff_decisions, t.payments, t.processor_responses, users_next)
-    outcomes_path = put("decision_outcomes", outcomes)
+    outcomes_path = put("decision_outcomes", lifecycle.outcomes_from(decisions, changes))
     outcomes = spark.read.parquet(outcomes_path)
 
     audit_new = intake.creation_audit_rows(judged).unionByName(lifecycle.decision_audit_rows(outcomes))
@@ -139,16 +146,17 @@ def back_office_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     # New jobs: every admitted payment, plus stored PENDING payments no delivery names yet.
     jobs_new = judged.where(F.col("outcome") == "accepted").select(
         "payment_id", queue.job_body("payment_id").alias("body")).unionByName(
-        queue.job_enqueue(t.payments, t.job_messages))
+        queue.job_enqueue(t.payments, t.job_messages, jobs_decoded))
     put("job_messages_new", jobs_new)
-    put("job_dead_letter", queue.decode_jobs(t.job_messages).where("malformed").select(
-        "delivery_id", "ts", "body"))
+    put("job_dead_letter", jobs_decoded.where("malformed").select("delivery_id", "ts", "body"))
     # Retries go back to the job source as deliveries due at their retry time.
-    retry = queue.job_retry_split(t.job_messages, t.payments).where(F.col("outcome") == "retry")
+    retry = queue.job_retry_split(t.job_messages, t.payments, jobs_decoded.drop("body")).where(
+        F.col("outcome") == "retry")
     put("job_retry", retry.select("delivery_id", F.col("not_before").alias("ts"),
                                   queue.job_body("payment_id").alias("body"),
                                   F.lit(True).alias("redelivered"), "attempt"))
-    rounds = queue.settlement_rounds(t.job_messages, t.payments, t.processor_responses)
+    rounds = queue.settlement_rounds(t.job_messages, t.payments, t.processor_responses,
+                                     decoded=jobs_decoded, classified=classified)
     put("scoring_dead_letter", rounds.where(F.col("final") == "dead"))
 
     users_df = spark.read.parquet(users_path)
