@@ -192,3 +192,22 @@ def settlement_paths(payments: DataFrame, processor_responses: DataFrame, staff_
     return j.groupBy(utc_day("new_processed_at").alias("day"), path.alias("path"),
                      F.col("new_status").alias("status")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(wait_s).alias("avg_wait_s"), F.max(wait_s).alias("max_wait_s"))
+
+
+def staff_review_latency(outcomes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per staff member and UTC day of decision: applied decisions and how long payments waited.
+
+    Waits run from the payment's creation to the applied decision, in
+    seconds; ``p95_wait_s`` is approximate (rank error 1/10,000), the rest
+    exact.
+    """
+    applied = outcomes.where(F.col("outcome") == "applied")
+    created = payments.select(F.col("id").alias("pid"), "created_at")
+    j = applied.join(created, F.col("payment_id") == F.col("pid"))
+    wait_s = (F.unix_micros("ts") - F.unix_micros("created_at")) / F.lit(1e6)
+    return j.groupBy("banker_id", utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("applied"),
+        F.count_if(F.col("decision") == "APPROVED").alias("approved"),
+        F.avg(wait_s).alias("avg_wait_s"),
+        F.percentile_approx(wait_s, 0.95, 10_000).alias("p95_wait_s"),
+        F.max(wait_s).alias("max_wait_s"))

@@ -272,3 +272,9 @@ def payment_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def settlement_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return lifecycle.settlement_paths(t.payments, t.processor_responses, t.staff_decisions, t.users)
+
+
+def staff_review_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    outcomes = lifecycle.decision_outcomes(t.staff_decisions, t.payments, t.processor_responses, t.users)
+    return lifecycle.staff_review_latency(outcomes, t.payments)

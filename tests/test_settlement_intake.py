@@ -210,3 +210,28 @@ def test_settlement_paths_match_model(spark):
     assert got.keys() == want.keys()
     for k, (n, total, mx) in want.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(total / n) and got[k][2] == pytest.approx(mx)
+
+
+def test_staff_review_latency_matches_model(spark):
+    import datetime as dt
+
+    base = sf_dir()
+    pays = rows(spark, base, "payments")
+    decisions = rows(spark, base, "staff_decisions")
+    _, outcomes = models.settle(pays, rows(spark, base, "processor_responses"), decisions,
+                                rows(spark, base, "users"))
+    created = {p["id"]: p["created_at"] for p in pays}
+    want = {}
+    for d in decisions:
+        if outcomes[d["seq"]][0] != "applied":
+            continue
+        w = (d["ts"] - created[d["payment_id"]]) / dt.timedelta(seconds=1)
+        want.setdefault((d["banker_id"], d["ts"].date()), []).append((w, d["decision"] == "APPROVED"))
+    got = {(r.banker_id, r.day): r for r in jobs.staff_review_latency(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k, ws in want.items():
+        r = got[k]
+        waits = sorted(w for w, _ in ws)
+        assert r.applied == len(ws) and r.approved == sum(a for _, a in ws)
+        assert r.avg_wait_s == pytest.approx(sum(waits) / len(waits)) and r.max_wait_s == pytest.approx(waits[-1])
+        assert r.p95_wait_s in waits
