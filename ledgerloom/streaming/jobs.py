@@ -9,8 +9,9 @@ from what the stream wrote.
 
 Decisions and settlement race processor replies in ``(ts, seq)`` order
 across batches; they keep each payment's events in Spark's state store
-(``streaming.settlement``), so a batch only touches the payments it names.  The error-rate stream keeps
-per-series state bounded by event time (``streaming.rates``).
+(``streaming.settlement``), so a batch only touches the payments it
+names.  The error-rate stream keeps per-series state bounded by event time
+(``streaming.rates``).
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import counted_request, effective_status, sanitize_path
 from ..operators import intake, lifecycle, queue, timeseries
-from . import rates, settlement
 from ..session import run_folder
 from ..sources.tables import load_table
+from . import rates, settlement
 from .io import (batch_written, latest_batch, read_batch, read_batches, run_available, stream_table,
                  write_batch_once)
 

@@ -104,3 +104,27 @@ def test_decision_and_settlement_streams(spark):
                 jobs.settlement_batch(spark, src))
     audit = streams.decision_stream_audit(spark, run_d)
     assert audit.count() == audit.select("seq").distinct().count()
+
+
+def test_stream_side_outputs(spark):
+    src = sf_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reg = streams.registration_stream(spark, src, run)
+    accepted = reg.where("outcome = 'accepted'").count()
+    new_users = streams.registration_stream_users(spark, run)
+    assert new_users.count() == accepted == new_users.select("id").distinct().count()
+    assert new_users.where("password_hash IS NULL OR password_hash = ''").count() == 0
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pay = streams.payment_intake_stream(spark, src, run)
+    admitted = pay.where("outcome = 'accepted'").count()
+    out = streams.payment_intake_stream_outputs(spark, run)
+    assert out["payments"].count() == out["audit"].count() == out["jobs"].count() == admitted
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streams.settlement_stream(spark, src, run)
+    side = streams.settlement_stream_side_outputs(spark, run)
+    malformed = jobs.job_decode(spark, src).where("malformed").count()
+    assert side["dead_letter"].count() == malformed
+    retry = jobs.job_retry_split(spark, src).where("outcome = 'retry'").count()
+    assert side["retry"].count() == retry
+    applied = jobs.decision_outcomes(spark, src).where("outcome = 'applied'").count()
+    assert side["audit"].count() == applied
