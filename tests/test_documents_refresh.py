@@ -80,3 +80,12 @@ def test_payment_scoring_records_every_request(spark):
     n = spark.read.parquet(f"{base}/payments.parquet").count()
     rows = scored.collect()
     assert len(rows) == n and all(r.http_status == 200 for r in rows)
+
+
+def test_command_line_publishes_a_version(spark):
+    from ledgerloom.__main__ import job_table, main
+    assert {"banker_leaderboard", "settlement_stream", "back_office_refresh"} <= set(job_table())
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main(["users_by_role", sf_dir("sf0.001"), out])
+    versions = os.listdir(os.path.join(out, "users_by_role"))
+    assert len(versions) == 1 and os.path.exists(os.path.join(out, "users_by_role", versions[0], "_SUCCESS"))

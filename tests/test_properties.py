@@ -98,3 +98,70 @@ def test_settlement_property(spark, data):
     assert got == want
     dec = {r.seq: (r.outcome, r.reason) for r in lifecycle.decision_outcomes(ddf, pdf, rdf, udf).collect()}
     assert dec == outcomes
+
+
+@st.composite
+def payment_requests(draw):
+    users = [(i, draw(st.integers(0, 300)), draw(st.booleans())) for i in range(1, 4)]
+    reqs = []
+    for seq in range(1, draw(st.integers(1, 10)) + 1):
+        if draw(st.integers(0, 7)) == 0:
+            # A made-up undecodable body.
+            body = draw(st.sampled_from(["", "{", '{"amount":1.5}', '{"amount":"7"}']))
+        else:
+            body = json.dumps({"recipient_id": draw(st.sampled_from([0, 1, 2, 3, 9])),
+                               "amount": draw(st.sampled_from([-1, 0, 1, 100, 300, 301])),
+                               "payment_type": draw(st.sampled_from(["", "SINGLE", "x" * 31]))})
+        reqs.append((seq, T0 + dt.timedelta(seconds=seq), draw(st.sampled_from([None, 1, 2, 3, 7])), body))
+    return users, reqs
+
+
+@SETTINGS
+@given(payment_requests(), st.integers(0, 50))
+def test_payment_intake_property(spark, data, max_id):
+    users, reqs = data
+    udf = spark.createDataFrame(users, "id bigint, balance_cents bigint, is_blocked boolean")
+    rdf = spark.createDataFrame(reqs, "seq bigint, ts timestamp, caller_id bigint, body string")
+    pdf = spark.createDataFrame([(max_id,)], "id bigint")
+    want = models.payment_admissions([dict(seq=r[0], caller_id=r[2], body=r[3]) for r in reqs],
+                                     [dict(id=u[0], balance_cents=u[1], is_blocked=u[2]) for u in users],
+                                     [dict(id=max_id)])
+    got = {r.seq: (r.outcome, r.payment_id, r.sender_id, r.recipient_id, r.amount_cents, r.payment_type)
+           for r in intake.payment_intake(rdf, udf, pdf).collect()}
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 40), st.sampled_from([0.0, 1.0, 5.0, 9.0, 2.0, float("nan")]),
+                          st.sampled_from(["a", "b"])), min_size=1, max_size=25))
+def test_counter_rates_property(spark, points):
+    import bisect
+    import math
+
+    from ledgerloom.operators import timeseries
+
+    rows = [("c", {"s": s}, T0 + dt.timedelta(seconds=t * 5), v) for t, v, s in points]
+    df = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+    series = {}
+    for t, v, s in points:
+        if math.isnan(v):
+            continue
+        pts = series.setdefault(s, {})
+        us = int((T0 + dt.timedelta(seconds=t * 5) - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
+        pts[us] = max(pts.get(us, v), v)
+    step, rng = 10_000_000, 60_000_000
+    want = {}
+    for s, pts in series.items():
+        times = sorted(pts)
+        vals = [pts[t] for t in times]
+        for t0 in times:
+            for t in range(-(-t0 // step) * step, t0 + rng, step):
+                lo, hi = bisect.bisect_right(times, t - rng), bisect.bisect_right(times, t)
+                if hi - lo >= 2:
+                    inc = sum((b - a) if b >= a else b for a, b in zip(vals[lo:hi - 1], vals[lo + 1:hi]))
+                    want[(s, t)] = inc
+    got = {(r.labels[0].value, int((r.t - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)): r.increase
+           for r in timeseries.counter_rates(df, "c").collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9
