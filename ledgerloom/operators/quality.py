@@ -133,25 +133,32 @@ def expected_audit(payments: DataFrame) -> DataFrame:
 
 
 def audit_reconciliation(payments: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """Where the audit log misses, repeats, contradicts or adds to the implied rows."""
+    """Where the audit log misses, repeats, contradicts or adds to the implied rows.
+
+    Logged rows are left-joined to the (at most one) implied row of their
+    (action, entity) and aggregated on the join's own partitioning; implied
+    rows nothing was logged for come from an anti join reading the same two
+    shuffles.
+    """
     keys = ["action", "entity_id"]
-    exp = expected_audit(payments).withColumn("_exp", F.lit(True))
+    exp = expected_audit(payments)
     logged = audit_log.where((F.col("entity_type") == PAYMENT_ENTITY)
-                             & F.col("action").isin(*AUDITED_ACTIONS)).select(
-        *keys, "user_id", "details", F.lit(True).alias("_log"))
-    j = logged.join(exp, keys, "full")
+                             & F.col("action").isin(*AUDITED_ACTIONS)).select(*keys, "user_id", "details")
+    j = logged.join(exp.withColumn("_exp", F.lit(True)), keys, "left")
     same = (F.col("user_id").eqNullSafe(F.col("exp_user"))
             & empty_as_null("details").eqNullSafe(empty_as_null("exp_details")))
     g = j.groupBy(*keys).agg(
-        F.count("_log").alias("n_logged"),
+        F.count(F.lit(1)).alias("n_logged"),
         F.max(F.coalesce("_exp", F.lit(False))).alias("has_exp"),
-        F.max(F.coalesce(F.col("_log") & same, F.lit(False))).alias("any_match"))
+        F.max(F.coalesce(F.col("_exp") & same, F.lit(False))).alias("any_match"))
     issues = F.array_compact(F.array(
-        F.when(F.col("has_exp") & (F.col("n_logged") == 0), F.lit("missing")),
-        F.when(~F.col("has_exp") & (F.col("n_logged") > 0), F.lit("unexpected")),
+        F.when(~F.col("has_exp"), F.lit("unexpected")),
         F.when(F.col("n_logged") > 1, F.lit("repeated")),
-        F.when(F.col("has_exp") & (F.col("n_logged") > 0) & ~F.col("any_match"), F.lit("mismatch"))))
-    return g.select(*keys, F.explode(issues).alias("issue"), "n_logged")
+        F.when(F.col("has_exp") & ~F.col("any_match"), F.lit("mismatch"))))
+    found = g.select(*keys, F.explode(issues).alias("issue"), "n_logged")
+    missing = exp.join(logged.select(*keys), keys, "left_anti").select(
+        *keys, F.lit("missing").alias("issue"), F.lit(0).cast("long").alias("n_logged"))
+    return found.unionByName(missing)
 
 
 AUDIT_RECONCILIATION_SQL = """
