@@ -202,3 +202,29 @@ def test_dashboard_panels_equal_standalone_jobs(spark):
     errors = {us(r.t): r.value for r in dash.where("panel = 'api_errors'").collect()}
     assert errors == pytest.approx({us(r.t): r.value for r in timeseries.http_error_rate(samples).collect()})
     dash.unpersist()
+
+
+def test_alerts_on_made_up_samples(spark):
+    # Samples made up for the test: 12 minutes of a busy host with a memory spike.
+    t0 = dt.datetime(2025, 10, 1, tzinfo=UTC)
+    rows = []
+    for i in range(0, 73):
+        ts = t0 + dt.timedelta(seconds=10 * i)
+        rows.append(("node_cpu_seconds_total", {"job": "node", "cpu": "0", "mode": "idle"}, ts, 0.05 * i))
+        rows.append(("node_memory_MemTotal_bytes", {"job": "node"}, ts, 100.0))
+        avail = 10.0 if 12 <= i < 24 or 40 <= i < 72 else 50.0
+        rows.append(("node_memory_MemAvailable_bytes", {"job": "node"}, ts, avail))
+        rows.append(("pg_stat_activity_count", {"state": "idle"}, ts, 60.0 if i < 30 else 5.0))
+    df = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+    got = {(r.alert, us(r.first_t), us(r.last_t)) for r in timeseries.metric_threshold_alerts(df).collect()}
+    base = us(t0)
+    # CPU: idle rate 0.005/s, utilisation 0.995 from the first step with two samples in its
+    # one-minute range (10 s) to the last one (760 s: samples at 710 s and 720 s).
+    assert ("cpu", base + 10_000_000, base + 760_000_000) in got
+    # Memory at 90 % for 12 steps lasts 110 s: too short to count; 400 s to 710 s counts.
+    memory = [r for r in timeseries.metric_threshold_alerts(df).collect() if r.alert == "memory"]
+    assert [(us(r.first_t), us(r.last_t), [(e.name, e.value) for e in r.labels]) for r in memory] == [
+        (base + 400_000_000, base + 710_000_000, [("job", "node")])]
+    # 60 sessions until the sample at 300 s (value 5) supersedes them.
+    assert ("connections", base, base + 290_000_000) in got
+    assert len(got) == 3
