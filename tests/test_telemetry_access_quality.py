@@ -100,3 +100,20 @@ def test_payment_visibility_rules(spark):
                    4: ("invalid_id", 0, None), 5: ("invalid_id", None, None),
                    6: ("unauthenticated", 10, None), 7: ("not_found", 99, None),
                    9: ("ok", 10, 1), 10: ("invalid_id", None, None)}
+
+
+def test_approx_percentiles_on_a_large_group(spark):
+    # A made-up load test: 200,000 results with skewed, repeating durations in one group.
+    n = 200_000
+    df = spark.range(n).select(
+        F.col("id").alias("result_id"), F.lit(1).cast("bigint").alias("run_id"), F.lit("p").alias("phase"),
+        F.lit(200).alias("status_code"),
+        ((F.col("id") * 2654435761 % 1000) * (F.col("id") % 7 + 1) * 1000).alias("duration_ns"),
+        F.lit(None).cast("string").alias("error"))
+    got = telemetry.approx_latency_percentiles(df).collect()[0]
+    values = sorted(r.duration_ns / 1e6 for r in df.select("duration_ns").collect())
+    for p, v in ((50, got.p50_ms), (95, got.p95_ms), (99, got.p99_ms)):
+        want = max(1, min(n, (n * p + 99) // 100))
+        lo = values.index(v) + 1
+        hi = len(values) - values[::-1].index(v)
+        assert lo - 0.01 * n <= want <= hi + 0.01 * n, p
