@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
+from .lineage import materialize
 
 _MID, _PID, _POS = "_rank_mid", "_rank_pid", "_rank_pos"
 _N, _FIRST, _BEFORE = "_rank_n", "_rank_first", "_rank_before"
@@ -28,9 +29,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (),
     """Add ``rank_col`` = 1, 2, ... in ``order`` within each ``keys`` group.
 
     ``order`` should end with a unique column so that ranks are
-    deterministic.  Rows with null keys form their own group.  ``df`` must
-    be deterministic (the slices are read twice through one shared
-    exchange); materialize rows computed by a Python helper first.
+    deterministic.  Rows with null keys form their own group.  The numbered
+    slices are written once to the checkpoint folder, so the offsets and the
+    ranks always come from the same slicing.
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
@@ -40,6 +41,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (),
             .withColumn(_PID, F.spark_partition_id())
             .withColumn(_POS, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33))
             .drop(_MID))
+    part = materialize(part)
     stats = part.groupBy(_PID, *keys).agg(
         F.count(F.lit(1)).alias(_N), F.min(_POS).alias(_FIRST))
     w = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
