@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import find_test_passages, hit_words
+from .licenses import find_licenses
+from .line_quality import judge_lines
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,3 +27,15 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"))
+
+
+def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text measures and the line-first verdict of every document."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return judge_lines(docs).drop("text", "clean_text")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names, and where."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return find_licenses(docs).drop("text")
