@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+from .archives import archive_pages
 from .decontamination import find_test_passages, hit_words
 from .licenses import find_licenses
 from .line_quality import judge_lines
+from .packing import pack_documents
+from .sharding import assign_shards
+from .token_files import read_token_files, write_token_files
+from .tokens import tokenizer_file
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,3 +45,34 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that every document names, and where."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return find_licenses(docs).drop("text")
+
+
+def token_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token records in order of their ids and read the files back."""
+    folder = run_folder(spark, "token_records")
+    write_token_files(table(spark, base_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    found = read_token_files(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of at most 2048."""
+    return pack_documents(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents into 40 shards of nearly equal size."""
+    return assign_shards(table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages and read back their captures by URL and time.
+
+    The pages carry no capture time; their ids give the order, a second apart.
+    """
+    pages = table(spark, base_dir, "pages")
+    captures = archive_pages(pages, run_folder(spark, "page_archives"), F.timestamp_seconds("page_id"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                           "url_key", "captured")
