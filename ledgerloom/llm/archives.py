@@ -17,13 +17,12 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..session import shuffle_partitions
 from .files import attempt_file, open_input, open_output
@@ -31,6 +30,7 @@ from .files import attempt_file, open_input, open_output
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("url_key string, captured timestamp, page_id long, url string, payload_bytes long, "
            "payload_digest string, record_type string, refers_to long, file string")
+_ARROW = {"string": pa.string(), "long": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 #: The upper half of a record's UUID: a page with an id, and one without.
 _PAGE, _NO_PAGE = 0x6C6C_7061_6765_8001 << 64, 0x6C6C_7061_6765_8002 << 64
 
@@ -207,15 +207,11 @@ def _order(row: tuple) -> tuple:
 
 
 def _batches(rows: Iterable[tuple], size: int = 10_000) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(T.StructType.fromDDL(CAPTURE))
-    held: list[tuple] = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+    schema = pa.schema([(name, _ARROW[kind]) for name, kind in map(str.split, CAPTURE.split(", "))])
+    rows = iter(rows)
+    while held := list(islice(rows, size)):
+        columns = zip(zip(*held, strict=True), schema, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in columns], schema=schema)
 
 
 def archive_pages(pages: DataFrame, folder: str, captured: Column) -> DataFrame:
