@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from .archives import archive_pages
 from .decontamination import find_test_passages, hit_words
+from .language_model import score_texts
 from .licenses import find_licenses
 from .line_quality import judge_lines
 from .packing import pack_documents
+from .repeats import remove_repeats
 from .sharding import assign_shards
+from .similarity import similar_groups
 from .token_files import read_token_files, write_token_files
 from .tokens import tokenizer_file
 
@@ -76,3 +79,19 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     captures = archive_pages(pages, run_folder(spark, "page_archives"), F.timestamp_seconds("page_id"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                            "url_key", "captured")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return similar_groups(table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove every byte of a document inside a 400-byte string that the documents repeat."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).drop("text", "kept_text")
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How predictable every document is from the others' words."""
+    return score_texts(table(spark, base_dir, "documents"))

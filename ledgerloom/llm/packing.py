@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lineage import materialize
 from .arrow import append_columns
+from .stored import stored
 from .tokens import PieceEncoder
 
 
@@ -155,5 +155,5 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Every piece of every document with its sequence and its place there."""
-    return pack(materialize(token_pieces(docs.select("doc_id", "text"), tokenizer, end_id, capacity)),
+    return pack(stored(token_pieces(docs.select("doc_id", "text"), tokenizer, end_id, capacity)),
                 capacity=capacity)

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lineage import materialize
 from ..functions.ranking import rank_rows
+from .stored import stored
 
 
 def place(cells: np.ndarray, shards: int) -> np.ndarray:
@@ -36,7 +36,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, cells: int = 16_384,
     the empty ones.  The driver places at most three times ``cells`` cells.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = materialize(docs.select(
+    rows = stored(docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + row_bytes).cast("long").alias("size"),
         F.size(F.split(body, " ")).cast("long").alias("words"),
         F.crc32(body.cast("binary")).alias("text_crc32"), F.xxhash64(body).alias("_text")))

@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import run_folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back.
+
+    Cuts the lineage as a checkpoint does, but the optimiser then knows the
+    table's real size, which loops need: estimates multiply with every join.
+    """
+    path = run_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
