@@ -27,6 +27,18 @@ def job_table() -> dict:
     return table
 
 
+def typed_params(job, given: list[str]) -> dict:
+    """``key=value`` texts as keyword arguments, numbers and flags like the job's defaults."""
+    out = {}
+    for name, _, value in (p.partition("=") for p in given):
+        default = inspect.signature(job).parameters[name].default
+        if isinstance(default, bool):
+            out[name] = value.lower() in ("1", "true", "yes")
+        else:
+            out[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return out
+
+
 def main(argv=None) -> None:
     table = job_table()
     ap = argparse.ArgumentParser(prog="ledgerloom")
@@ -36,7 +48,7 @@ def main(argv=None) -> None:
     ap.add_argument("--master", default="local[*]")
     ap.add_argument("--param", action="append", default=[], help="key=value passed to the job")
     args = ap.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
+    params = typed_params(table[args.job], args.param)
     spark = build_session(args.master)
     df = table[args.job](spark, args.base_dir, **params)
     print(publish_parquet(df, f"{args.out_dir.rstrip('/')}/{args.job}"))

@@ -7,6 +7,8 @@ so that results do not depend on the session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,10 +114,7 @@ def request_limit(limit, default: int = 100, cap: int = 500,
     above ``cap`` becomes ``cap``; lookups that keep at most ``reset_above``
     rows then reset a larger value to the default rather than clamping it.
     """
-    try:
-        n = int(str(limit).strip()) if limit is not None else 0
-    except ValueError:
-        n = 0
+    n = int(str(limit)) if re.fullmatch(r"[+-]?[0-9]+", str(limit)) else 0
     if n <= 0:
         n = default
     if n > cap:

@@ -90,8 +90,11 @@ def judge_signups(signup_requests: DataFrame, users: DataFrame,
     d = d.select("*", pre.alias("pre"), too_long.alias("too_long"),
                  (~is_admin_channel & (F.col("role") == "ADMIN")).alias("public_admin"),
                  F.col("stored_email").isNotNull().alias("email_stored"))
+    # The password itself is never written; the request's number salts its hash, so reruns agree.
+    salted = F.concat(F.lit("ledgerloom:"), F.col("seq").cast("string"), F.lit(":"), F.col("password"))
+    d = d.withColumn("password_hash", F.sha2(salted, 256))
     # Decoded once; the branches below (per-email minima, admin scalars, ids) reuse it.
-    d = materialize(d.drop("body"))
+    d = materialize(d.drop("body", "password"))
     valid = F.col("pre").isNull()
     candidate = valid & ~F.col("too_long") & ~F.col("email_stored")
     # First valid, storable request per email among everything but public ADMIN requests.
@@ -129,11 +132,8 @@ def judge_signups(signup_requests: DataFrame, users: DataFrame,
     accepted = accepted.select(F.col("seq").alias("a_seq"),
                                (F.coalesce(F.col("base_id"), F.lit(0)) + F.col("n_new")).alias("user_id"))
     out = d.join(accepted, F.col("seq") == F.col("a_seq"), "left")
-    # Only an opaque hash of the password leaves this function.
-    pw_hash = F.when(F.col("password").isNotNull(),
-                     F.sha2(F.concat(F.lit("ledgerloom:"), F.col("password")), 256))
     return out.select("seq", "ts", "channel", "outcome", "user_id", "email", "role", "full_name",
-                      "phone", pw_hash.alias("password_hash"), "balance", "malformed")
+                      "phone", "password_hash", "balance", "malformed")
 
 
 def registration_intake(signup_requests: DataFrame, users: DataFrame) -> DataFrame:

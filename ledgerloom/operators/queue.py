@@ -69,7 +69,7 @@ def job_body(payment_id) -> F.Column:
 def job_enqueue(payments: DataFrame, job_messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """One job for every PENDING payment that no decodable delivery names yet."""
     named = (decoded if decoded is not None else decode_jobs(job_messages)).where(~F.col("malformed")).select(
-        F.col("payment_id").alias("named_id"))
+        F.col("payment_id").alias("named_id")).distinct()  # one id can hold most deliveries
     pending = payments.where(F.col("status") == PENDING).select(F.col("id").alias("payment_id"))
     todo = pending.join(named, F.col("payment_id") == F.col("named_id"), "left_anti")
     return todo.select("payment_id", job_body("payment_id").alias("body"))

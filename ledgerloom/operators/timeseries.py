@@ -399,4 +399,6 @@ def dashboard_refresh(samples: DataFrame, range_start=None, range_end=None,
                                         "t", "value"))
     if range_start is not None:
         out = out.where(F.col("t") >= F.lit(range_start).cast("timestamp"))
+    if range_end is not None:
+        out = out.where(F.col("t") <= F.lit(range_end).cast("timestamp"))
     return out
