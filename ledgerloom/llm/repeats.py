@@ -88,13 +88,23 @@ def equal_strings(texts: list[bytes], length: int, groups: list[int], places: li
     found, owners, starts = map(np.concatenate, (hashes, owner, start))
     order = np.argsort(found, kind="stable")
     same = np.flatnonzero(found[order[1:]] == found[order[:-1]])
+    pairs = np.stack([order[same], order[same + 1]])
+    pairs = pairs[:, np.argsort(pairs[0])]
     marked = np.zeros(len(found), bool)
-    for a, b in zip(order[same].tolist(), order[same + 1].tolist(), strict=True):
-        x, y = starts[a], starts[b]
-        i, j = owners[a], owners[b]
-        aligned = groups[i] == groups[j] and x - places[i] == y - places[j]
-        if aligned and texts[i][x:x + length] == texts[j][y:y + length]:
-            marked[a] = marked[b] = True
+    # Pairs that move on together, byte by byte, are compared as one longer string.
+    steps = (np.diff(pairs, prepend=-2) != 1) | (np.diff(owners[pairs], prepend=-1) != 0)
+    runs = np.flatnonzero(steps.any(axis=0))
+    for at, end in zip(runs, [*runs[1:], pairs.shape[1]], strict=True):
+        (a, b), n = pairs[:, at], end - at
+        i, j, x, y = owners[a], owners[b], starts[a], starts[b]
+        if groups[i] != groups[j] or x - places[i] != y - places[j]:
+            continue
+        if texts[i][x:x + n - 1 + length] == texts[j][y:y + n - 1 + length]:
+            marked[a:a + n] = marked[b:b + n] = True
+            continue
+        for k in range(n):  # some hashes collide
+            if texts[i][x + k:x + k + length] == texts[j][y + k:y + k + length]:
+                marked[a + k] = marked[b + k] = True
     hits = np.flatnonzero(marked)
     first = np.flatnonzero((np.diff(hits, prepend=-2) != 1) | (np.diff(owners[hits], prepend=-1) != 0))
     for a, b in zip(first, [*first[1:], len(hits)], strict=True):
