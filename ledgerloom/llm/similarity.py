@@ -108,56 +108,63 @@ def cheapest_boundary(list_length: float, percent: int) -> int:
         n += 1
 
 
-def shared_keys(sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """``key``, ``id`` and ``n`` of every key that several sets have.
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of 64-bit integers, equal bytes side by side, so that Spark's compression finds them."""
+    return rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).tobytes()
 
-    Keys travel packed by the slice of hash space that they fall in; common
-    shingles, which are shared for certain, go as rows and are never gathered.
+
+def unpacked(data: bytes, rows: int = 3) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(parts).view(np.int64)[..., 0]
+
+
+def shared_keys(sets: DataFrame, common: np.ndarray, total: int) -> DataFrame:
+    """``key``, ``id`` and ``n`` of every key that several sets have; ``total`` keys at most.
+
+    Keys travel packed, by the slice of hash space that they fall in.  Common
+    shingles are shared for certain: they are dealt evenly and pass at once.
     """
-    total = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
     slices = max(shuffle_partitions(sets.sparkSession), math.ceil(total / 2_000_000))
-    row = "slice int, key long, id long, n long, packed binary"
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(2)
-            found = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            found = lists.flatten().to_numpy(zero_copy_only=False)
             size = np.diff(lists.offsets.to_numpy())
-            own = np.stack([np.repeat(batch.column(i).to_numpy(), size) for i in (0, 1)])
-            often = np.isin(found, common)
-            if often.any():
-                yield table(np.full(often.sum(), -1), found[often].view(np.int64), *own[:, often], [None] * often.sum())
-            found, own = found[~often], own[:, ~often]
-            at = np.argsort(found)
-            found, own = found[at], own[:, at]
-            part = ((found >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(int)
+            rows = np.stack([found, *[np.repeat(batch.column(i).to_numpy(), size) for i in (0, 1)]])
+            often = np.isin(found.view(np.uint64), common)
+            rare = rows[:, ~often]
+            rare = rare[:, np.argsort(rare[0].view(np.uint64))]
+            part = ((rare[0].view(np.uint64) >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(int)
             edges = np.flatnonzero(np.diff(part, prepend=-1))
-            packed = [b"".join([found[a:b].tobytes(), own[:, a:b].tobytes()])
-                      for a, b in zip(edges, [*edges[1:], len(found)], strict=True)]
-            none = np.zeros(len(edges), np.int64)
-            yield table(part[edges], none, none, none, packed)
-
-    def table(part, key, ids, n, packed) -> pa.RecordBatch:
-        types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((part, key, ids, n, packed), types, strict=True)],
-                                          ["slice", "key", "id", "n", "packed"])
+            out = [(int(part[a]), False, packed(np.ascontiguousarray(rare[:, a:b])))
+                   for a, b in zip(edges, [*edges[1:], len(part)], strict=True)]
+            for at in range(0, int(often.sum()), 20_000):
+                own = np.ascontiguousarray(rows[:, often][:, at:at + 20_000])
+                out.append((int(own[1, 0]) % slices, True, packed(own)))
+            if out:
+                types = (pa.int32(), pa.bool_(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], ["slice", "common", "packed"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
+        names = ["key", "id", "n"]
         for batch in batches:
-            for part, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held.setdefault(part, []).append(np.frombuffer(data, np.int64).reshape(3, -1))
+            for part, often, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if often:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in unpacked(data)], names)
+                else:
+                    held.setdefault(part, []).append(unpacked(data))
         for part in list(held):
             rows = np.concatenate(held.pop(part), axis=1)
             rows = rows[:, np.argsort(rows[0], kind="stable")]
             same = rows[0, 1:] == rows[0, :-1]
             shared = np.append(same, False) | np.append(False, same)
-            yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in rows], ["key", "id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in rows], names)
 
-    sent = stored(sets.select("id", "n", "keys").mapInArrow(spread, row))
-    rest = sent.where("slice >= 0").select("slice", "packed").repartition(slices, "slice")
-    return (sent.where("slice < 0").select("key", "id", "n")
-            .union(rest.mapInArrow(repeated, "key long, id long, n long")))
+    sent = sets.select("id", "n", "keys").mapInArrow(spread, "slice int, common boolean, packed binary")
+    return sent.repartition(slices, "slice").mapInArrow(repeated, "key long, id long, n long")
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
@@ -186,7 +193,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     equal = stored(sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("first")))
     firsts = sets.join(equal.select(F.col("first").alias("doc_id")).where("doc_id is not null").distinct(), "doc_id", "leftsemi")
     firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys")
-    lists = stored(shared_keys(firsts, common))
+    total = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
+    lists = stored(shared_keys(firsts, common, total))
     found = link_lists(lists, rows, percent)
     named = equal.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "mark", F.coalesce("component", "first").alias("component_id"))
