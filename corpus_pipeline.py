@@ -25,7 +25,9 @@ def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop bad lines, and documents that are short, repetitive or mostly bad lines."""
-    return with_text(judge_lines(docs).where("kept"), "clean_text", docs.columns)
+    # Stored first: a filter pushed into the verdict's expressions would split texts again for every word.
+    judged = stored(judge_lines(docs))
+    return with_text(judged.where("kept"), "clean_text", docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
