@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,51 +52,75 @@ def shingles(text: str | None, size: int = 5) -> np.ndarray:
     return np.unique(total)
 
 
-def keys(held: np.ndarray, common: np.ndarray, boundary: int, percent: int) -> np.ndarray:
-    """The index keys of a set: two sets that are alike share at least one."""
+def bucket(held: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counters of shingles in a table whose size is a power of two."""
+    return (held & np.uint64(len(counts) - 1)).astype(np.int64)
+
+
+def keys(held: np.ndarray, counts: np.ndarray, boundary: int, percent: int, hot: float) -> tuple[np.ndarray, np.ndarray]:
+    """The index keys of a set, and those of them whose elements are all counted over ``hot`` times.
+
+    Two sets that are alike share at least one key.
+    """
     n = len(held)
     least = -(-percent * n // 100)
     if least == n and 100 * n // percent == n:
-        return np.empty(0, np.uint64)  # only an equal set is like it
-    rare = ~np.isin(held, common)
-    order = np.concatenate([held[rare], held[~rare]])
-    out = []
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)  # only an equal set is like it
+    count = counts[bucket(held, counts)]
+    order = np.argsort(count, kind="stable")  # ties stay in order of their hashes
+    order = order[:n - least + 2]
+    early, often = held[order], count[order] > hot
+    out, hots = [], []
     if n <= boundary:
-        early = order[:n - least + 2]
         i, j = np.triu_indices(len(early), 1)
         out.append(mixed(np.minimum(early[i], early[j]) * _MIX[0] + np.maximum(early[i], early[j])))
+        hots.append(often[i] & often[j])
     if 100 * n > percent * boundary:
-        out.append(order[:n - least + 1])
-    return np.concatenate(out)
+        out.append(early[:n - least + 1])
+        hots.append(often[:n - least + 1])
+    out, hots = np.concatenate(out), np.concatenate(hots)
+    return out[~hots], out[hots]
 
 
-def common_shingles(docs: DataFrame, text: str, share: float) -> tuple[np.ndarray, float]:
-    """Shingles in about ``share`` of all documents or more, and how many others a list holds.
+def shingle_counts(docs: DataFrame, text: str, counters: int) -> np.ndarray:
+    """A table of ``counters`` sums, each of how many documents hold the shingles that fall there.
 
-    Every slice of rows reports those in over ``share`` of its own rows, so none
-    above the share is missed; at most 2 / ``share`` for each shingle of a mean
-    document are kept.
+    Its size does not grow with the documents.  A shingle of many documents
+    stands out from the others in its counter.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = min(counters, 1 << 14)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(counters, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                texts = batch.column(0).slice(at, 2000).to_pylist()
-                found, n = np.unique(np.concatenate([shingles(t) for t in texts]), return_counts=True)
-                often = n > max(2, share * len(texts))
-                rest = n[~often].astype(float)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(n[often], len(texts))),
-                     pa.array(np.append(np.zeros(often.sum()), (rest ** 2).sum())),
-                     pa.array(np.append(np.zeros(often.sum()), rest.sum()))], ["shingle", "n", "squares", "total"])
+            for value in batch.column(0):
+                np.add.at(table, bucket(shingles(value.as_py()), table), 1)
+        yield blocks(enumerate(table.reshape(-1, block)))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[at] = sums.get(at, 0) + np.frombuffer(data, np.int64)
+        yield blocks(sums.items())
 
-    seen = stored(docs.select(F.col(text).cast("string")).mapInArrow(
-        run, "shingle long, n long, squares double, total double").groupBy("shingle").agg(
-        F.sum("n").alias("n"), F.sum("squares").alias("squares"), F.sum("total").alias("total")))
-    whole = seen.where("shingle = 0").first()
-    if whole is None:
-        return np.empty(0, np.uint64), 1.0
-    often = seen.where((F.col("shingle") != 0) & (F.col("n") >= share * whole["n"] / 2)).select("shingle").collect()
-    return np.array([r[0] for r in often], np.int64).view(np.uint64), whole["squares"] / max(whole["total"], 1)
+    def blocks(rows) -> pa.RecordBatch:
+        found = [(at, t.tobytes()) for at, t in rows if t.any()]
+        return pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()),
+                                           pa.array([f[1] for f in found], pa.binary())], ["block", "counts"])
+
+    ddl = "block int, counts binary"
+    sums = docs.select(F.col(text).cast("string")).mapInArrow(count, ddl).repartition("block").mapInArrow(total, ddl)
+    out = np.zeros((counters // block, block), np.int64)
+    for at, data in sums.collect():  # ``counters`` numbers
+        out[at] = np.frombuffer(data, np.int64)
+    return out.reshape(-1)
+
+
+def usual_list(counts: np.ndarray) -> float:
+    """How many documents hold a shingle that is not common, from the second moment of its counters."""
+    rest = counts[counts <= max(2, 2 * counts.mean())].astype(float)
+    return max(1.0, (rest ** 2).sum() / max(rest.sum(), 1) - rest.mean())
 
 
 def cheapest_boundary(list_length: float, percent: int) -> int:
@@ -118,29 +143,31 @@ def unpacked(data: bytes, rows: int = 3) -> np.ndarray:
     return np.ascontiguousarray(parts).view(np.int64)[..., 0]
 
 
-def shared_keys(sets: DataFrame, common: np.ndarray, total: int) -> DataFrame:
+def shared_keys(sets: DataFrame, total: int) -> DataFrame:
     """``key``, ``id`` and ``n`` of every key that several sets have; ``total`` keys at most.
 
-    Keys travel packed, by the slice of hash space that they fall in.  Common
-    shingles are shared for certain: they are dealt evenly and pass at once.
+    Keys travel packed, by the slice of hash space that they fall in.  Those in
+    ``hot`` are shared for certain: they are dealt evenly and pass at once.
     """
     slices = max(shuffle_partitions(sets.sparkSession), math.ceil(total / 2_000_000))
 
+    def flat(batch: pa.RecordBatch, column: int) -> np.ndarray:
+        """``key``, ``id`` and ``n`` for every element of an array column."""
+        lists = batch.column(column)
+        size = np.diff(lists.offsets.to_numpy())
+        return np.stack([lists.flatten().to_numpy(zero_copy_only=False),
+                         *[np.repeat(batch.column(i).to_numpy(), size) for i in (0, 1)]])
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
-            found = lists.flatten().to_numpy(zero_copy_only=False)
-            size = np.diff(lists.offsets.to_numpy())
-            rows = np.stack([found, *[np.repeat(batch.column(i).to_numpy(), size) for i in (0, 1)]])
-            often = np.isin(found.view(np.uint64), common)
-            rare = rows[:, ~often]
+            rare, often = flat(batch, 2), flat(batch, 3)
             rare = rare[:, np.argsort(rare[0].view(np.uint64))]
             part = ((rare[0].view(np.uint64) >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(int)
             edges = np.flatnonzero(np.diff(part, prepend=-1))
             out = [(int(part[a]), False, packed(np.ascontiguousarray(rare[:, a:b])))
                    for a, b in zip(edges, [*edges[1:], len(part)], strict=True)]
-            for at in range(0, int(often.sum()), 20_000):
-                own = np.ascontiguousarray(rows[:, often][:, at:at + 20_000])
+            for at in range(0, often.shape[1], 20_000):
+                own = np.ascontiguousarray(often[:, at:at + 20_000])
                 out.append((int(own[1, 0]) % slices, True, packed(own)))
             if out:
                 types = (pa.int32(), pa.bool_(), pa.binary())
@@ -163,38 +190,39 @@ def shared_keys(sets: DataFrame, common: np.ndarray, total: int) -> DataFrame:
             shared = np.append(same, False) | np.append(False, same)
             yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in rows], names)
 
-    sent = sets.select("id", "n", "keys").mapInArrow(spread, "slice int, common boolean, packed binary")
+    sent = sets.select("id", "n", "keys", "hot").mapInArrow(spread, "slice int, common boolean, packed binary")
     return sent.repartition(slices, "slice").mapInArrow(repeated, "key long, id long, n long")
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
-                   common_share: float = 0.002) -> DataFrame:
+                   counters: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Documents link when their sets' intersection is at least ``percent`` of the
     union; a component is named by its smallest id.  Null and empty texts have
     no shingles and stay alone.  Repeated rows are returned each; a row without
-    an id takes part in no group and is its own component (null).
+    an id takes part in no group and is its own component (null).  ``counters``,
+    a power of two, is the size of the table that tells common shingles.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    common, list_length = common_shingles(rows, "text", common_share)
-    boundary = cheapest_boundary(list_length, percent)
-    sent = docs.sparkSession.sparkContext.broadcast(common)  # at most 2 / common_share for each of a mean document's
+    counts = shingle_counts(rows, "text", counters)
+    boundary, hot = cheapest_boundary(usual_list(counts), percent), 1000 + 2 * counts.mean()
+    sent = docs.sparkSession.sparkContext.broadcast(counts)
 
     def start():
         def one(text: str | None) -> tuple:
             held = shingles(text)
             mark = xxhash.xxh3_128_digest(held.tobytes()) if len(held) else None
-            return len(held), mark, keys(held, sent.value, boundary, percent).view(np.int64)
+            return len(held), mark, *(k.view(np.int64) for k in keys(held, sent.value, boundary, percent, hot))
 
         return lambda texts: [one(t) for t in texts]
 
-    sets = stored(append_columns(rows, ["text"], "n_shingles long, mark binary, keys array<long>", start).drop("text"))
+    sets = stored(append_columns(rows, ["text"], "n_shingles long, mark binary, keys array<long>, hot array<long>", start).drop("text"))
     equal = stored(sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("first")))
     firsts = sets.join(equal.select(F.col("first").alias("doc_id")).where("doc_id is not null").distinct(), "doc_id", "leftsemi")
-    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys")
-    total = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
-    lists = stored(shared_keys(firsts, common, total))
+    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "hot")
+    total = sets.agg(F.sum(F.size("keys") + F.size("hot"))).first()[0] or 0
+    lists = stored(shared_keys(firsts, total))
     found = link_lists(lists, rows, percent)
     named = equal.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "mark", F.coalesce("component", "first").alias("component_id"))
@@ -204,20 +232,25 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of the sets that link with another under some key."""
-    def start():
-        return lambda texts: [(shingles(t).view(np.int64),) for t in texts]
-
     ids = lists.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(append_columns(rows.join(ids, "doc_id", "leftsemi").dropDuplicates(["doc_id"]), ["text"],
-                                      "held array<long>", start).select("doc_id", "held"))
+    texts = stored(rows.join(ids, "doc_id", "leftsemi").dropDuplicates(["doc_id"]))
     alike = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
 
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = lru_cache(16)(shingles)  # pairs come sorted by one side
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                x, y = held(x.as_py()), held(y.as_py())
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``a``, ``b`` whose sets are alike."""
-        both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("held").alias("x")), "a")
-                .join(sets.select(F.col("doc_id").alias("b"), F.col("held").alias("y")), "b"))
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+        """Those of the pairs ``a``, ``b`` whose sets are alike.  Texts travel: they compress, hashes do not."""
+        both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b"))
+        return both.select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
     size = lists.count()
     links = lists.sparkSession.createDataFrame([], "a long, b long")
@@ -229,7 +262,7 @@ def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
         open_keys = stored(group.where("m * m > s"))
         left = open_keys.agg(F.sum((F.col("m") * F.col("m") - F.col("s")) / 2)).first()[0] or 0
         held = stored(held.join(open_keys.select("key"), "key", "leftsemi"))
-        last = left <= 2 * size or left == before
+        last = left <= (10 if turn else 2) * size or left == before
         if last:
             other = held.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
             pairs = held.withColumnRenamed("id", "a").join(other, "key").where(
@@ -240,6 +273,10 @@ def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
                 F.col("component").alias("other"))).alias("p")).select("key", "p.*").drop("h")
             pairs = held.withColumnRenamed("id", "a").join(pivot, "key").where((F.col("component") != F.col("other")) & alike)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if turn:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs)
+        tried = tried.union(pairs) if turn else pairs
         links = stored(links.union(linked(pairs)))
         found = components(links)
         if last:

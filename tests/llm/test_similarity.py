@@ -36,8 +36,8 @@ def test_groups_equal_comparing_all_pairs(spark):
     rnd.shuffle(texts)
     rows = list(enumerate(texts))
     df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, component_id int")
-    for share in (0.002, 0.3):
-        got = {tuple(r) for r in similar_groups(df, common_share=share).collect()}
+    for counters in (1 << 20, 8):
+        got = {tuple(r) for r in similar_groups(df, counters=counters).collect()}
         assert got == brute(rows)
 
 
