@@ -203,6 +203,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     no shingles and stay alone.  Repeated rows are returned each; a row without
     an id takes part in no group and is its own component (null).  ``counters``,
     a power of two, is the size of the table that tells common shingles.
+    Ids should name one text each: of several texts under one id, only one is compared.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     counts = shingle_counts(rows, "text", counters)
