@@ -5,26 +5,36 @@ from collections import Counter
 from ledgerloom.llm.language_model import score_texts
 
 
-def brute(texts, backoff=0.4):
+def brute(texts, order=3, backoff=0.4):
     words = [(t or "").lower().split() for t in texts]
-    total = sum(map(len, words))
-    pairs = [Counter(zip(w, w[1:], strict=False)) for w in words]
-    after = [Counter(w[1:]) for w in words]
+    runs = [Counter(tuple(w[i:i + k]) for k in range(1, order + 1) for i in range(len(w) - k + 1)) for w in words]
     for i, w in enumerate(words):
-        other = lambda part, x: sum(p[x] for p in part) - part[i][x]
-        score, missed = 0.0, 0
-        for a, b in zip(w, w[1:], strict=False):
-            held = lambda x: max(sum(p[x] for p in after) - w.count(x), 0.5)
-            n = other(pairs, (a, b))
-            missed += not n
-            score += math.log(n / max(held(a), n) if n else backoff * held(b) / total)
-        yield len(w), missed, round(score / (len(w) - 1), 6) if len(w) > 1 else None
+        others = sum((r for j, r in enumerate(runs) if j != i), Counter())
+        rest = max(sum(map(len, words)) - len(w), 1)
+
+        def share(run):
+            if len(run) == 1:
+                return max(others[run], 0.5) / rest
+            return others[run] / others[run[:-1]] if others[run] else backoff * share(run[1:])
+
+        longest = [tuple(w[max(0, n - order + 1):n + 1]) for n in range(len(w))]
+        score = sum(math.log(share(run)) for run in longest)
+        yield len(w), sum(not others[run] for run in longest), round(score / len(w), 6) if w else None
 
 
 def test_scores_equal_a_plain_count(spark):
     rnd = random.Random(3)
-    texts = [None, "", "one", "never seen before"] + [" ".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 40))) for _ in range(30)]
+    texts = [None, "", " \t", "one", "never seen before", "a b c", "a b c", "word " * 3000]
+    texts += [" ".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 40))) for _ in range(30)]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, score int")
-    got = {r[0]: (r[1], r[2], None if r[3] is None else round(r[3], 6)) for r in score_texts(df).collect()}
-    assert got == dict(enumerate(brute(texts)))
+    for block_bytes in (8 << 20, 50):
+        found = score_texts(df, block_bytes=block_bytes).collect()
+        got = {r[0]: (r[1], r[2], None if r[3] is None else round(r[3], 6)) for r in found}
+        assert len(found) == len(texts) and got == dict(enumerate(brute(texts)))
+
+
+def test_tables_without_words(spark):
+    df = spark.createDataFrame([(None, None), (1, "alone"), (1, None)], "doc_id long, text string")
     assert score_texts(df.limit(0)).count() == 0
+    assert sorted((r.n_words, r.n_backed_off) for r in score_texts(df).collect()) == [(0, 0), (0, 0), (1, 1)]
+    assert score_texts(df.where("text is null")).where("score is null").count() == 2
