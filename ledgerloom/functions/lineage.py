@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, run_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -20,3 +20,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/ledgerloom/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts the lineage as a checkpoint does, but the optimiser then knows the
+    table's real size, which loops need: estimates multiply with every join.
+    """
+    path = run_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -85,3 +85,21 @@ def top_k_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k)
             .withColumn(rank_col, F.col(rank_col).cast(rank_type)))
+
+
+def running_sums(ranked: DataFrame, keys: Sequence[str], position: str, value: str, total: str,
+                 chunk: int = 10_000) -> DataFrame:
+    """Add ``total``, the sum of ``value`` up to each row's ``position`` within its key.
+
+    Positions are 1, 2, ... as ``rank_rows`` gives them.  Sums run within
+    chunks of positions and start from the sums of the chunks before, so a hot
+    key's rows are spread over many tasks.
+    """
+    rows = ranked.withColumn("_chunk", F.floor((F.col(position) - 1) / chunk))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Keys of a single chunk need no start, so only long ones are joined.
+    starts = rows.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_start")).withColumn(
+        "_start", F.sum("_start").over(earlier)).where(F.col("_chunk") > 0)
+    return (rows.withColumn(total, F.sum(value).over(inside)).join(starts, [*keys, "_chunk"], "left")
+            .withColumn(total, F.col(total) + F.coalesce("_start", F.lit(0))).drop("_chunk", "_start"))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MICROS_PER_SECOND
+from ..functions.lineage import stored
 
 Matcher = tuple[str, str, str]
 
@@ -402,3 +403,54 @@ def dashboard_refresh(samples: DataFrame, range_start=None, range_end=None,
     if range_end is not None:
         out = out.where(F.col("t") <= F.lit(range_end).cast("timestamp"))
     return out
+
+
+LEDGER_DATABASE = (("job", "=", "postgres"), ("datname", "=~", "ledger.*"))
+REDIS_JOB = (("job", "=", "redis"),)
+# The platform panels: latest values, rates of each series, and rates summed by container name.
+PLATFORM_VALUES = (
+    ("api_uptime_seconds", ()),
+    ("pg_up", (("job", "=", "postgres"),)),
+    ("pg_database_size_bytes", LEDGER_DATABASE),
+    ("up", (("job", "=", "rabbitmq"),)),
+    ("rabbitmq_connections", ()),
+    ("rabbitmq_channels", ()),
+    ("redis_up", REDIS_JOB),
+    ("redis_connected_clients", REDIS_JOB),
+    ("redis_memory_max_bytes", REDIS_JOB),
+)
+PLATFORM_RATES = (
+    ("pg_stat_database_xact_rollback", LEDGER_DATABASE),
+    ("redis_commands_processed_total", REDIS_JOB),
+)
+PLATFORM_SUMMED = (
+    ("container_network_transmit_bytes_total", (("name", "=~", ".*ledger-(api|worker|postgres|rabbitmq|redis).*"),)),
+)
+
+
+def _any_panel(panels) -> Column:
+    cond = F.lit(False)
+    for metric, matchers in panels:
+        cond = cond | ((F.col("metric") == F.lit(metric)) & matcher_condition(matchers))
+    return cond
+
+
+def platform_panels(samples: DataFrame, range_start=None, range_end=None,
+                    step_s: int = DEFAULT_STEP_S) -> DataFrame:
+    """API uptime, database, broker, cache and sent traffic over a time range.
+
+    The range, both ends included, defaults to the samples' own.  The needed
+    series are cleaned and linked once and written, and all panels read them.
+    """
+    bounds = samples.agg(F.min("ts"), F.max("ts")).first() if range_start is None or range_end is None else (None, None)
+    start = F.lit(bounds[0] if range_start is None else range_start).cast("timestamp")
+    end = F.lit(bounds[1] if range_end is None else range_end).cast("timestamp")
+    panels = (*PLATFORM_VALUES, *PLATFORM_RATES, *PLATFORM_SUMMED)
+    near = samples.where((F.col("ts") > start - F.expr(f"INTERVAL {LOOKBACK_S} SECONDS")) & (F.col("ts") <= end)
+                         & F.col("metric").isin(*[m for m, _ in panels]))
+    prepared = stored(with_neighbours(clean(select_series(near, None).where(_any_panel(panels)))))
+    values = values_at_steps(prepared.where(_any_panel(PLATFORM_VALUES)), step_s).select(*SERIES, "t", "value")
+    rates = rates_at_steps(prepared.where(_any_panel((*PLATFORM_RATES, *PLATFORM_SUMMED))), step_s)
+    shown = F.when(_any_panel(PLATFORM_SUMMED), label_group(["name"])).otherwise(F.col("labels"))
+    rates = rates.groupBy("metric", shown.alias("labels"), "t").agg(F.sum("rate").alias("value"))
+    return values.unionByName(rates).where((F.col("t") >= start) & (F.col("t") <= end))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (access, intake, lifecycle, listings, processor, quality, queue, reports,
+from ..operators import (access, accounts, intake, lifecycle, listings, processor, quality, queue, reports,
                          telemetry, timeseries)
+from ..session import run_folder
 from ..sources.tables import Tables
+from .publish import publish_and_read
 
 
 def users_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,3 +280,25 @@ def staff_review_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     outcomes = lifecycle.decision_outcomes(t.staff_decisions, t.payments, t.processor_responses, t.users)
     return lifecycle.staff_review_latency(outcomes, t.payments)
+
+
+def account_statements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every account's statement lines and return them."""
+    t = Tables(spark, base_dir)
+    return publish_and_read(accounts.account_statements(t.users, t.payments),
+                            out_dir or run_folder(spark, "account_statements"))
+
+
+def duplicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.duplicate_accounts(Tables(spark, base_dir).users)
+
+
+def transfer_rings(spark: SparkSession, base_dir: str, days: int = accounts.RING_DAYS) -> DataFrame:
+    return accounts.transfer_rings(Tables(spark, base_dir).payments, days)
+
+
+def platform_panels(spark: SparkSession, base_dir: str, range_start=None, range_end=None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the platform panels' series over a time range and return them."""
+    found = timeseries.platform_panels(Tables(spark, base_dir).exporter_samples, range_start, range_end)
+    return publish_and_read(found, out_dir or run_folder(spark, "platform_panels"))

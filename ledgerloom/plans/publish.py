@@ -63,3 +63,8 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     if schema:
         r = r.schema(schema)
     return r.parquet(path)
+
+
+def publish_and_read(df: DataFrame, table_dir: str) -> DataFrame:
+    """Publish ``df`` as the table's next version and return what was written."""
+    return df.sparkSession.read.schema(df.schema).parquet(publish_parquet(df, table_dir))

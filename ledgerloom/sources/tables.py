@@ -50,6 +50,9 @@ SCHEMAS: dict[str, str] = {
     "metric_samples": (
         "metric string, labels map<string,string>, ts timestamp, "
         "value double"),
+    "exporter_samples": (
+        "metric string, labels map<string,string>, ts timestamp, "
+        "value double"),
 }
 
 # Defaults the schema gives to columns an older export may lack.

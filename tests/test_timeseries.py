@@ -17,8 +17,8 @@ def us(ts):
         int((ts - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
 
 
-def load_series(spark, base, metric, keep=lambda labels: True):
-    raw = spark.read.parquet(f"{base}/metric_samples.parquet").where(f"metric = '{metric}'").collect()
+def load_series(spark, base, metric, keep=lambda labels: True, table="metric_samples"):
+    raw = spark.read.parquet(f"{base}/{table}.parquet").where(f"metric = '{metric}'").collect()
     series = {}
     for r in raw:
         labels = dict(r.labels)
@@ -228,3 +228,47 @@ def test_alerts_on_made_up_samples(spark):
     # 60 sessions until the sample at 300 s (value 5) supersedes them.
     assert ("connections", base, base + 290_000_000) in got
     assert len(got) == 3
+
+
+def platform_model(spark, base):
+    def job(name):
+        return lambda labels: labels.get("job") == name
+
+    def ledger_db(labels):
+        return job("postgres")(labels) and labels.get("datname", "").startswith("ledger")
+
+    def container(labels):
+        return any(f"ledger-{n}" in labels.get("name", "") for n in ("api", "worker", "postgres", "rabbitmq", "redis"))
+
+    def series(metric, keep=lambda labels: True):
+        return load_series(spark, base, metric, keep, "exporter_samples")
+
+    want = {}
+    for metric, keep in [("api_uptime_seconds", lambda labels: True), ("pg_up", job("postgres")),
+                         ("pg_database_size_bytes", ledger_db), ("up", job("rabbitmq")),
+                         ("rabbitmq_connections", lambda labels: True), ("rabbitmq_channels", lambda labels: True),
+                         ("redis_up", job("redis")), ("redis_connected_clients", job("redis")),
+                         ("redis_memory_max_bytes", job("redis"))]:
+        want |= {(metric, k, t): v for (k, t), v in model_at_step(series(metric, keep)).items()}
+    for metric, keep in [("pg_stat_database_xact_rollback", ledger_db), ("redis_commands_processed_total", job("redis"))]:
+        want |= {(metric, k, t): v for (k, t), (_, v) in model_rates(series(metric, keep)).items()}
+    sent = "container_network_transmit_bytes_total"
+    for (k, t), (_, v) in model_rates(series(sent, container)).items():
+        key = (sent, (("name", dict(k)["name"]),), t)
+        want[key] = want.get(key, 0) + v
+    return want
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_platform_panels_match_model(spark, where):
+    base = sf_dir() if where == "sf" else odd_dir()
+    times = spark.read.parquet(f"{base}/exporter_samples.parquet").selectExpr("min(ts)", "max(ts)").first()
+    every = platform_model(spark, base)
+    middle = times[0] + (times[1] - times[0]) / 2
+    for chosen in ({}, {"range_start": middle}, {"range_end": middle}):
+        start, end = us(chosen.get("range_start", times[0])), us(chosen.get("range_end", times[1]))
+        want = {k: v for k, v in every.items() if start <= k[2] <= end}
+        rows = jobs.platform_panels(spark, base, **chosen).collect()
+        got = {(r.metric, labels_key(r.labels), us(r.t)): r.value for r in rows}
+        assert len(rows) == len(got) and set(got) == set(want) and want
+        assert all(got[k] == pytest.approx(v) for k, v in want.items())
