@@ -97,9 +97,14 @@ def score_block(block: pa.Table, told: pa.Table, order: int, bits: int, backoff:
     shorter = np.maximum(totals[0] - n_words[doc], 1)
     score, missed = np.zeros(len(doc)), np.zeros(len(doc), bool)
     for k, run in enumerate(runs):
-        _, at, own = np.unique(mixed(run * _NEXT + doc.astype(np.uint64)), return_inverse=True, return_counts=True)
-        others = totals[np.searchsorted(found, run)] - own[at]
-        whole, seen = place >= k, others > 0
+        whole = place >= k
+        others = totals[np.searchsorted(found, run)]
+        again = np.flatnonzero(whole & (others > 1))  # what occurs once is the document's own
+        _, at, own = np.unique(mixed(run[again] * _NEXT + doc[again].astype(np.uint64)), return_inverse=True, return_counts=True)
+        left = others[again] - own[at]
+        others = np.zeros_like(others)
+        others[again] = left
+        seen = others > 0
         if k == 0:
             score = np.log(np.maximum(others, 0.5) / shorter)
         else:
