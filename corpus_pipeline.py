@@ -14,7 +14,7 @@ from ledgerloom.llm.line_quality import judge_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.similarity import similar_groups
-from ledgerloom.llm.stored import stored
+from ledgerloom.functions.lineage import stored
 from ledgerloom.llm.tokens import tokenizer_file
 
 
