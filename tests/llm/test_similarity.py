@@ -1,7 +1,7 @@
 import random
 import re
 
-from ledgerloom.llm.components import components
+from ledgerloom.functions.components import components
 from ledgerloom.llm.similarity import similar_groups
 
 
