@@ -67,7 +67,10 @@ def client_history_documents(users: DataFrame, payments: DataFrame, audit_log: D
 
 def admin_overview_document(users: DataFrame, payments: DataFrame) -> DataFrame:
     """``doc``: the admin statistics document as one JSON object."""
-    o = admin_overview(users, payments)
+    return overview_document(admin_overview(users, payments))
+
+
+def overview_document(o: DataFrame) -> DataFrame:
     bankers = F.transform("bankers", lambda b: b.withField("last_decision", rfc3339(b["last_decision"])))
     doc = F.struct(F.struct(*[F.col(c) for c in ("payments_total", "pending", "approved", "rejected",
                                                    "completed", "cancelled")]).alias("payments"),

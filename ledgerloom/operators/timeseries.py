@@ -261,22 +261,24 @@ def memory_in_use(samples: DataFrame, step_s: int = DEFAULT_STEP_S) -> DataFrame
 LATEST_RANGE_S = 30 * 60
 
 
+def time_or_bound(samples: DataFrame, given, bound) -> Column:
+    """The given time, or the least or greatest sample time, as a constant."""
+    if given is not None:
+        return F.lit(given).cast("timestamp")
+    return F.timestamp_micros(F.lit(samples.agg(F.unix_micros(bound("ts"))).first()[0]).cast("long"))
+
+
 def latest_values(samples: DataFrame, range_end=None, range_start=None) -> DataFrame:
     """Latest value of every series in a time range (default: the last 30 minutes of data).
 
-    The default range end is the newest sample of the table, found with a
-    one-row aggregate broadcast to the samples.
+    The default range end is the newest sample of the table, looked up first so
+    that the scan skips everything outside the range.
     """
-    s = samples.select(*SERIES[:1], sorted_labels().alias("labels"), "ts", "value")
-    if range_end is None:
-        bounds = samples.agg(F.max("ts").alias("range_end"))
-    else:
-        bounds = samples.sparkSession.range(1).select(F.lit(range_end).cast("timestamp").alias("range_end"))
-    start = (F.col("range_end") - F.expr(f"INTERVAL {LATEST_RANGE_S} SECONDS") if range_start is None
+    end = time_or_bound(samples, range_end, F.max)
+    start = (end - F.expr(f"INTERVAL {LATEST_RANGE_S} SECONDS") if range_start is None
              else F.lit(range_start).cast("timestamp"))
-    bounds = bounds.select("range_end", start.alias("range_start"))
-    s = s.crossJoin(F.broadcast(bounds)).where(
-        (F.col("ts") >= F.col("range_start")) & (F.col("ts") <= F.col("range_end")))
+    s = samples.where((F.col("ts") >= start) & (F.col("ts") <= end)).select(
+        "metric", sorted_labels().alias("labels"), "ts", "value")
     g = s.groupBy(*SERIES).agg(
         F.max(F.struct("ts", "value")).alias("last"),
         F.max(F.when(~F.isnan("value"), F.struct("ts", "value"))).alias("last_ok"))
@@ -442,9 +444,7 @@ def platform_panels(samples: DataFrame, range_start=None, range_end=None,
     The range, both ends included, defaults to the samples' own.  The needed
     series are cleaned and linked once and written, and all panels read them.
     """
-    bounds = samples.agg(F.min("ts"), F.max("ts")).first() if range_start is None or range_end is None else (None, None)
-    start = F.lit(bounds[0] if range_start is None else range_start).cast("timestamp")
-    end = F.lit(bounds[1] if range_end is None else range_end).cast("timestamp")
+    start, end = time_or_bound(samples, range_start, F.min), time_or_bound(samples, range_end, F.max)
     panels = (*PLATFORM_VALUES, *PLATFORM_RATES, *PLATFORM_SUMMED)
     near = samples.where((F.col("ts") > start - F.expr(f"INTERVAL {LOOKBACK_S} SECONDS")) & (F.col("ts") <= end)
                          & F.col("metric").isin(*[m for m, _ in panels]))

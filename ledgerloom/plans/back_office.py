@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.lineage import materialize
 from ..functions.ranking import rank_rows
-from ..operators import documents, intake, lifecycle, processor, queue
+from ..operators import documents, intake, lifecycle, processor, queue, reports
 from ..session import run_folder
 from ..sources.tables import SCHEMAS, Tables
-from .publish import publish_json_lines, publish_parquet
+from .publish import publish_and_read, publish_json_lines, publish_parquet
 
 PAYMENT_COLUMNS = [c.split()[0] for c in SCHEMAS["payments"].split(", ")]
 USER_COLUMNS = [c.split()[0] for c in SCHEMAS["users"].split(", ")]
@@ -40,31 +40,76 @@ def payments_snapshot(payments: DataFrame, payment_requests: DataFrame, users: D
     return settled.select(*PAYMENT_COLUMNS).unionByName(intake.new_payments(judged).select(*PAYMENT_COLUMNS))
 
 
-def users_snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def users_snapshot_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the next ``users`` table and return it."""
     t = Tables(spark, base_dir)
-    return users_snapshot(t.users, t.signup_requests)
+    out = out_dir or run_folder(spark, "snapshots")
+    return publish_and_read(users_snapshot(t.users, t.signup_requests), f"{out}/users")
 
 
-def payments_snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def payments_snapshot_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the next ``payments`` table and return it."""
     t = Tables(spark, base_dir)
-    return payments_snapshot(t.payments, t.payment_requests, t.users, t.processor_responses, t.staff_decisions)
+    out = out_dir or run_folder(spark, "snapshots")
+    return publish_and_read(payments_snapshot(
+        t.payments, t.payment_requests, t.users, t.processor_responses, t.staff_decisions), f"{out}/payments")
 
 
-def user_documents_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.user_documents(Tables(spark, base_dir).users)
+def _exported(docs: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write documents once, as rows and as JSON lines (``<out_dir>/documents``), and return the rows."""
+    out = out_dir or run_folder(docs.sparkSession, "exports")
+    rows = publish_and_read(docs, f"{out}/rows")
+    publish_json_lines(rows, f"{out}/documents")
+    return rows
 
 
-def payment_documents_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.payment_documents(Tables(spark, base_dir).payments)
+def user_documents_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _exported(documents.user_documents(Tables(spark, base_dir).users), out_dir)
 
 
-def audit_documents_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.audit_documents(Tables(spark, base_dir).audit_log)
+def payment_documents_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _exported(documents.payment_documents(Tables(spark, base_dir).payments), out_dir)
 
 
-def client_history_export(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
+def audit_documents_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _exported(documents.audit_documents(Tables(spark, base_dir).audit_log), out_dir)
+
+
+def client_history_export(spark: SparkSession, base_dir: str, limit=None, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return documents.client_history_documents(t.users, t.payments, t.audit_log, limit)
+    return _exported(documents.client_history_documents(t.users, t.payments, t.audit_log, limit), out_dir)
+
+
+def admin_overview_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the admin statistics as one JSON document and return them as a row."""
+    t = Tables(spark, base_dir)
+    out = out_dir or run_folder(spark, "exports")
+    overview = publish_and_read(reports.admin_overview(t.users, t.payments), f"{out}/rows")
+    publish_json_lines(documents.overview_document(overview), f"{out}/documents")
+    return overview
+
+
+def _set_aside(requests: DataFrame, decoded: DataFrame, key: str, out_dir: str | None) -> DataFrame:
+    """Publish decoded rows and, under ``quarantine``, the raw rows that cannot be decoded."""
+    out = out_dir or run_folder(requests.sparkSession, "decoded")
+    rows = publish_and_read(decoded, f"{out}/decoded")
+    publish_parquet(requests.join(rows.where("malformed").select(key), key, "left_semi"), f"{out}/quarantine")
+    return rows
+
+
+def signup_request_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    requests = Tables(spark, base_dir).signup_requests
+    return _set_aside(requests, intake.signup_request_decode(requests), "seq", out_dir)
+
+
+def payment_request_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    requests = Tables(spark, base_dir).payment_requests
+    return _set_aside(requests, intake.payment_request_decode(requests), "seq", out_dir)
+
+
+def job_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    messages = Tables(spark, base_dir).job_messages
+    return _set_aside(messages, queue.job_decode(messages), "delivery_id", out_dir)
 
 
 def payment_scoring(spark: SparkSession, base_dir: str, scorer_factory=None,

@@ -2,8 +2,8 @@
 
 Samples are grouped by series in ``applyInPandasWithState``.  A series'
 state keeps its samples newer than (its newest sample - lateness - range):
-a sample may arrive up to ``lateness`` after newer ones, and a rate at step
-t only reads samples in (t - range, t].  Each batch recomputes the rates of
+a sample may arrive up to ``lateness`` after newer ones (later ones are
+ignored), and a rate at step t only reads samples in (t - range, t].  Each batch recomputes the rates of
 the steps its samples can affect -- from its oldest sample to one range
 after its newest -- and emits them; the newest emission of a (series, step)
 wins.  Rates are per series; sums across series are taken afterwards.
@@ -44,9 +44,12 @@ def _rate_fn(step_us: int, range_us: int, lateness_us: int):
         metric, series = key
         kept = json.loads(state.get[0]) if state.exists else {}
         samples = {int(k): v for k, v in kept.items()}
+        oldest = max(samples) - lateness_us if samples else None
         new = []
         for pdf in batches:
             for t, v in zip(pdf["us"].tolist(), pdf["value"].tolist()):
+                if oldest is not None and t < oldest:
+                    continue  # its steps' other samples may be gone already
                 samples[t] = max(samples.get(t, v), v)
                 new.append(t)
         out = []
