@@ -25,8 +25,6 @@ from .words import space_words
 
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 8 << 20
-#: Bits of a hash beyond those that number the corpus's bytes: about one run in 2**15 shares its hash.
-SPARE_BITS = 16
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -38,7 +36,7 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def word_runs(texts: list[str | None], order: int, bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def word_runs(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Each word's document and place in it, and for 1 to ``order`` words the hash of the run it ends.
 
     A run that would begin before its document is 0, as is the run of no words.
@@ -52,8 +50,7 @@ def word_runs(texts: list[str | None], order: int, bits: int) -> tuple[np.ndarra
     for k in range(order):
         if k:
             h = mixed(np.concatenate([one[:1], h[:-1]]) * _NEXT + one)
-        short = np.maximum(h >> np.uint64(64 - bits), np.uint64(1))
-        runs.append(np.where(place >= k, short, np.uint64(0)))
+        runs.append(np.where(place >= k, np.maximum(h, np.uint64(1)), np.uint64(0)))
     return doc, place, runs
 
 
@@ -64,10 +61,10 @@ def distinct_runs(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[np.uint64(0)], found]), np.concatenate([[len(runs[0])], counts])
 
 
-def block_runs(block: pa.Table, order: int, bits: int, bucket_bits: int) -> pa.Table:
+def block_runs(block: pa.Table, order: int, bucket_bits: int) -> pa.Table:
     """A block's distinct runs, a row for each part of the count table."""
-    found, counts = distinct_runs(word_runs(block["text"].to_pylist(), order, bits)[2])
-    buckets = found >> np.uint64(bits - bucket_bits)
+    found, counts = distinct_runs(word_runs(block["text"].to_pylist(), order)[2])
+    buckets = found >> np.uint64(64 - bucket_bits)
     starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] + np.uint64(1)))
     ends = [*starts[1:], len(found)]
     return pa.table({
@@ -88,9 +85,9 @@ def add_up(bucket: pa.Table) -> pa.Table:
                      "totals": pa.array([pack(p) for p in parts], pa.binary())})
 
 
-def score_block(block: pa.Table, told: pa.Table, order: int, bits: int, backoff: float) -> pa.Table:
+def score_block(block: pa.Table, told: pa.Table, order: int, backoff: float) -> pa.Table:
     """The score of every document of a block from the corpus counts of its runs."""
-    doc, place, runs = word_runs(block["text"].to_pylist(), order, bits)
+    doc, place, runs = word_runs(block["text"].to_pylist(), order)
     found, _ = distinct_runs(runs)
     totals = np.concatenate([unpack(t) for t in told.sort_by("bucket")["totals"].to_pylist()]).astype(np.int64)
     n_words = np.bincount(doc, minlength=block.num_rows)
@@ -104,11 +101,13 @@ def score_block(block: pa.Table, told: pa.Table, order: int, bits: int, backoff:
         left = others[again] - own[at]
         others = np.zeros_like(others)
         others[again] = left
-        seen = others > 0
         if k == 0:
+            seen = others > 0
             score = np.log(np.maximum(others, 0.5) / shorter)
         else:
             held = np.concatenate([shorter[:1], shorter[:-1]])
+            others[held == 0] = 0  # no text has a run without its beginning: another run shares its hash
+            seen = others > 0
             share = np.log(np.where(whole & seen, others, 1) / np.where(whole & seen, held, 1))
             score = np.where(whole, np.where(seen, share, score + np.log(backoff)), score)
         missed = np.where(whole, ~seen, missed)
@@ -133,13 +132,13 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ord
     body = F.col(text).cast("string")
     size = docs.agg(F.sum(F.octet_length(body))).first()[0] or 0
     blocks = max(shuffle_partitions(docs.sparkSession), size // block_bytes)
-    bits, bucket_bits = min(64, size.bit_length() + SPARE_BITS), (blocks - 1).bit_length()
+    bucket_bits = (blocks - 1).bit_length()
     rows = docs.select(F.col(doc_id).alias("doc_id"), body.alias("text"),
                        F.pmod(F.xxhash64(doc_id, body), F.lit(blocks)).cast("long").alias("block"))
     asked = rows.groupBy("block").applyInArrow(
-        lambda block: block_runs(block, order, bits, min(bits, bucket_bits)),
+        lambda block: block_runs(block, order, bucket_bits),
         "block long, bucket long, runs binary, counts binary")
     told = asked.groupBy("bucket").applyInArrow(add_up, "block long, bucket long, totals binary")
     out = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("n_words long, n_backed_off long, score double")])
     return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-        lambda block, told: score_block(block, told, order, bits, backoff), out)
+        lambda block, told: score_block(block, told, order, backoff), out)

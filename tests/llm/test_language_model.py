@@ -2,7 +2,10 @@ import math
 import random
 from collections import Counter
 
-from ledgerloom.llm.language_model import score_texts
+import numpy as np
+import pyarrow as pa
+
+from ledgerloom.llm.language_model import distinct_runs, pack, score_block, score_texts, word_runs
 
 
 def brute(texts, order=3, backoff=0.4):
@@ -38,3 +41,19 @@ def test_tables_without_words(spark):
     assert score_texts(df.limit(0)).count() == 0
     assert sorted((r.n_words, r.n_backed_off) for r in score_texts(df).collect()) == [(0, 0), (0, 0), (1, 1)]
     assert score_texts(df.where("text is null")).where("score is null").count() == 2
+
+
+def test_runs_of_a_large_corpus_are_told_apart(spark):
+    texts = [(i, " ".join(f"{w:x}" for w in range(3000 * i, 3000 * i + 3000))) for i in range(200)]
+    found = score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.n_backed_off for r in found} == {3000} and len({round(r.score, 9) for r in found}) == 1
+
+
+def test_a_run_is_seen_only_if_its_beginning_is():
+    _, _, (_, pairs) = word_runs(["a b"], 2)
+    runs, _ = distinct_runs(word_runs(["a b"], 2)[2])
+    totals = np.where(runs == pairs[1], 5, 1)
+    totals[0] = 10
+    told = pa.table({"bucket": [0], "totals": [pack(totals)]})
+    got = score_block(pa.table({"doc_id": [1], "text": ["a b"]}), told, 2, 0.4).to_pylist()[0]
+    assert got["n_backed_off"] == 2 and math.isclose(got["score"], math.log(0.5 / 8) + math.log(0.4) / 2)
