@@ -109,3 +109,14 @@ def test_shards_are_even_and_gapless(spark):
     both = assign_shards(small.union(small), shards=8, cells=64).toPandas()
     assert both.groupby("text_crc32")["shard"].nunique().max() == 1
     assert assign_shards(docs.limit(0)).count() == 0
+
+
+def test_copies_stay_together_unless_they_fill_a_shard(spark):
+    rows = [(i, f"{i} " + "w " * 50) for i in range(4000)]
+    rows += [(5000 + i, f"copy {i % 5} " + "c " * 50) for i in range(600)]  # each a fifth of a shard
+    rows += [(6000 + i, "") for i in range(2000)]  # few bytes, but over two shards' rows
+    got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=8, cells=256).toPandas()
+    copies = got[got["doc_id"].between(5000, 5999)]
+    assert copies["text_crc32"].nunique() == 5 and copies.groupby("text_crc32")["shard"].nunique().max() == 1
+    for measure in (got.groupby("shard")["size"].sum(), got.groupby("shard").size()):
+        assert len(measure) == 8 and measure.max() < 1.1 * measure.min()
