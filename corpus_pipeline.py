@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that the documents repeat, and documents with nothing else."""
-    return with_text(remove_repeats(docs), "kept_text", docs.columns).where(F.trim("text") != "")
+    """Cut passages of over 50 words or 400 bytes that the documents repeat, and documents with nothing else."""
+    return with_text(remove_repeats(docs, words=51), "kept_text", docs.columns).where(F.trim("text") != "")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,12 +63,17 @@ def distinct_runs(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def block_runs(block: pa.Table, order: int, bucket_bits: int) -> pa.Table:
     """A block's distinct runs, a row for each part of the count table."""
-    found, counts = distinct_runs(word_runs(block["text"].to_pylist(), order)[2])
+    return packed_runs(block["block"][0].as_py(), word_runs(block["text"].to_pylist(), order)[2], bucket_bits)
+
+
+def packed_runs(block: int, every: list[np.ndarray], bucket_bits: int) -> pa.Table:
+    """The distinct ones of a block's hashes, packed for ``add_up``."""
+    found, counts = distinct_runs(every)
     buckets = found >> np.uint64(64 - bucket_bits)
     starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] + np.uint64(1)))
     ends = [*starts[1:], len(found)]
     return pa.table({
-        "block": pa.array([block["block"][0].as_py()] * len(starts), pa.int64()),
+        "block": pa.array([block] * len(starts), pa.int64()),
         "bucket": pa.array(buckets[starts].astype(np.int64)),
         "runs": pa.array([pack(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends, strict=True)], pa.binary()),
         "counts": pa.array([pack(counts[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary())})

@@ -6,6 +6,9 @@ surroundings of anchors are found by counting their hashes.  Where the same
 anchor has different surroundings, the suffixes that start around it are
 brought in order by polynomial prefix hashes, neighbours with equal hashes
 are checked byte by byte, and their strings are marked.
+
+Passages can also be measured in words: every run of so many words is then
+counted by a 64-bit hash of its bytes, in packed blocks of documents.
 """
 
 from __future__ import annotations
@@ -21,9 +24,11 @@ from pyspark.sql import functions as F
 from ..functions.lineage import stored
 from ..session import shuffle_partitions
 from .arrow import append_columns, quoted
+from .language_model import BLOCK_BYTES, add_up, distinct_runs, packed_runs, unpack
 
 GRAM = 64
 _BASE = 0x9E3779B97F4A7C15
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
 _VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 2 ** 64, 256, np.uint64)
 
 
@@ -215,12 +220,64 @@ def count_surroundings(near: DataFrame, length: int) -> DataFrame:
     return spans
 
 
+def passages(data: bytes, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, stop, hash) of every run of ``words`` words between white space."""
+    space = np.concatenate([[True], _SPACE[np.frombuffer(data, np.uint8)], [True]])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, stops = edges[::2], edges[1::2][words - 1:]
+    starts = starts[:len(stops)]
+    if not len(stops):
+        return starts, stops, np.empty(0, np.uint64)
+    return starts, stops, np.maximum(Prefixes(data).hashes(starts, stops), np.uint64(1))
+
+
+def repeated_passages(docs: DataFrame, text: str, words: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``_doc``, the hash of a text, and ``_runs``, the byte ranges that repeated runs of ``words`` words cover."""
+    body = quoted(text).cast("string")
+    size = docs.agg(F.sum(F.octet_length(body))).first()[0] or 0
+    blocks = max(shuffle_partitions(docs.sparkSession), size // block_bytes)
+    bucket_bits = (blocks - 1).bit_length()
+    # Equal texts are counted, not sent again.
+    texts = (docs.where(body.isNotNull()).select(F.xxhash64(body, F.octet_length(body)).alias("_doc"), body.alias("data"))
+             .groupBy("_doc").agg(F.first("data").alias("data"), F.count("*").alias("n"))
+             .withColumn("block", F.pmod("_doc", F.lit(blocks)).cast("long")))
+
+    def hashes(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        return [passages(t.encode(), words) for t in block["data"].to_pylist()]
+
+    def ask(block: pa.Table) -> pa.Table:
+        found = [h for (_, _, h), n in zip(hashes(block), block["n"].to_pylist(), strict=True) for _ in range(min(n, 2))]
+        return packed_runs(block["block"][0].as_py(), found, bucket_bits)
+
+    def mark(block: pa.Table, told: pa.Table) -> pa.Table:
+        every = hashes(block)
+        found, _ = distinct_runs([h for _, _, h in every])
+        totals = np.concatenate([unpack(t) for t in told.sort_by("bucket")["totals"].to_pylist()])
+        out = []
+        for starts, stops, h in every:
+            runs: list[dict] = []
+            for i in np.flatnonzero(totals[np.searchsorted(found, h)] > 1).tolist():
+                if runs and starts[i] <= runs[-1]["stop"]:
+                    runs[-1]["stop"] = int(stops[i])
+                else:
+                    runs.append({"start": int(starts[i]), "stop": int(stops[i])})
+            out.append(runs)
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+        return pa.table({"_doc": block["_doc"], "_runs": pa.array(out, kind)})
+
+    asked = texts.groupBy("block").applyInArrow(ask, "block long, bucket long, runs binary, counts binary")
+    told = asked.groupBy("bucket").applyInArrow(add_up, "block long, bucket long, totals binary")
+    return texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        mark, "_doc long, _runs array<struct<start:int,stop:int>>").where(F.size("_runs") > 0)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400,
-                   group_rows: int = 4000) -> DataFrame:
+                   group_rows: int = 4000, words: int | None = None) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
 
     ``kept_text`` leaves out characters that a removed range cuts in two; the
-    other columns count bytes.  Null texts count as empty.
+    other columns count bytes.  Null texts count as empty.  With ``words``,
+    repeated runs of so many words go too, however few bytes they take.
     """
     def start():
         def one(data: str | None, spans: list | None) -> tuple:
@@ -229,7 +286,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400,
                 a, b = s["start"], min(s["stop"], len(raw))
                 if runs and a <= runs[-1][1]:
                     runs[-1][1] = max(runs[-1][1], b)
-                elif b - a >= length:
+                elif b - a >= length or words:
                     runs.append([a, b])
             for a, b in runs:
                 kept.append(raw[at:a])
@@ -241,5 +298,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400,
 
         return lambda texts, spans: [one(*r) for r in zip(texts, spans, strict=True)]
 
-    return append_columns(mark_repeats(docs, text, length, group_rows), [text, "spans"],
+    marked = mark_repeats(docs, text, length, group_rows)
+    if words:
+        body, none = quoted(text).cast("string"), F.array().cast("array<struct<start:int,stop:int>>")
+        marked = marked.withColumn("_doc", F.xxhash64(body, F.octet_length(body))).join(
+            repeated_passages(docs, text, words), "_doc", "left").withColumn("spans", F.array_sort(F.concat(
+                F.coalesce("spans", none), F.coalesce("_runs", none)))).drop("_doc", "_runs")
+    return append_columns(marked, [text, "spans"],
                           "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string", start).drop("spans")

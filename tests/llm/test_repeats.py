@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+from corpus_pipeline import drop_repeats
 from ledgerloom.llm.repeats import remove_repeats
 
 
@@ -31,3 +32,19 @@ def test_removed_bytes_equal_comparing_every_string(spark):
         found = remove_repeats(df, length=100, group_rows=rows).collect()
         assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == want
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_passages_of_short_words_are_removed_too(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{run('p', 9)} {run('é', 51)} {run('q', 9)}", f"{run('r', 5)}\n{run('é', 51)}", f"{run('s', 50)} t", f"u {run('s', 50)}",
+             run("v", 60), run("v", 60), None, "", "w" * 450 + " x", "y " + "w" * 450]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["kept_text"] for r in remove_repeats(df, words=51).collect()}
+    assert got == dict(enumerate([f"{run('p', 9)}  {run('q', 9)}", f"{run('r', 5)}\n", texts[2], texts[3], "", "", "", "", " x", "y "]))
+    assert remove_repeats(df.limit(0), words=51).count() == 0
+
+
+def test_the_pipeline_cuts_passages_of_51_words(spark):
+    shared = " ".join(f"a{i}" for i in range(51))
+    df = spark.createDataFrame([(1, f"one {shared}", 0), (2, f"two {shared}", 0)], "doc_id long, text string, n_chars long")
+    assert sorted(r["text"] for r in drop_repeats(spark, df, "").collect()) == ["one ", "two "]
