@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from .alignment import align_tokens, rate_links
 from .archives import archive_pages
 from .decontamination import find_test_passages, hit_words
 from .language_model import score_texts
@@ -95,3 +96,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How predictable every document is from the others' words."""
     return score_texts(table(spark, base_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' ids match in every document, and over all of them."""
+    aligned = align_tokens(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                           tokenizer_file("piece_bpe_32k.model"))
+    hashed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", hashed).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.lineage import stored
 from .arrow import append_columns
-from .tokens import PieceEncoder
+from .tokens import text_encoder
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -132,7 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2
     null or empty text is the end id alone; repeated rows give pieces each.
     """
     def start():
-        encoder = PieceEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype)
 
         def cut(texts: list[str | None]) -> list[tuple]:

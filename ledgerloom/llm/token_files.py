@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
 from .files import attempt_file, open_input, open_output
-from .tokens import PieceEncoder
+from .tokens import text_encoder
 
 INDEX = "file string, part int, record long, doc_id long, offset long, n_tokens long"
 _HEAD, _PAYLOAD = "<QI", "<q?B"
@@ -70,7 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     rows = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
 
     def run(batches):
-        encoder, part = PieceEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.dtype).tobytes()
         path, out, offset, record = attempt_file(f"{folder}/records", ".tokens"), None, 0, 0
         for batch in batches:

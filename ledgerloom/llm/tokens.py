@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import sys
+from collections.abc import Callable, Hashable
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level vocabularies split a text before they join bytes.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_SPACE = re.compile(r"\s{5000}")
 
 
 def tokenizer_file(name: str) -> str:
@@ -15,6 +23,96 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def cut_pieces(text: str) -> list[str]:
+    """``text`` cut at every single space between two other characters, without these spaces."""
+    return _CUT.split(text)
+
+
+def per_worker(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build()`` gave first in this Python process, which serves many tasks.
+
+    This package travels with each task, so its own globals are new every
+    time; the process keeps a module of its own instead.
+    """
+    kept = sys.modules.setdefault("_ledgerloom_kept", ModuleType("_ledgerloom_kept")).__dict__
+    if key not in kept:
+        kept[key] = build()
+    return kept[key]
+
+
+class Memory:
+    """Remembers results by key, and forgets those not asked for lately beyond about ``size``."""
+
+    def __init__(self, compute: Callable[[list], list], size: int):
+        self.compute, self.half, self.new, self.old = compute, size // 2, {}, {}
+
+    def recall(self, keys: set) -> dict:
+        """A dictionary that holds the results of all ``keys``."""
+        if len(self.new) > self.half:
+            self.old, self.new = self.new, {}
+        late = keys.difference(self.new)
+        found = {k: self.old[k] for k in late if k in self.old}
+        fresh = list(late.difference(found))
+        self.new.update(found)
+        self.new.update(zip(fresh, self.compute(fresh), strict=True))
+        return self.new
+
+
+def load_tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary file."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+class ByteEncoder:
+    """Encodes whole texts with a byte-level vocabulary whose ids follow the order of its merges.
+
+    The ids equal those of the file's own library, which takes six times as long.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            held = json.load(file)
+        alphabet = byte_alphabet()
+        if held["normalizer"] or held["pre_tokenizer"]["type"] != "ByteLevel" or held["model"]["end_of_word_suffix"]:
+            raise ValueError(f"{path}: no plain byte-level vocabulary")
+        special = {t["content"] for t in held["added_tokens"]}
+        ranks = {bytes([alphabet[c] for c in name]): i for name, i in held["model"]["vocab"].items()
+                 if name not in special}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in held["model"]["merges"]]
+        if [held["model"]["vocab"][a + b] for a, b in merges] != list(range(256, 256 + len(merges))):
+            raise ValueError(f"{path}: ids do not follow the order of merges")
+        self.token_bytes = {i: data for data, i in ranks.items()}
+        self.dtype = np.dtype("<u2" if len(held["model"]["vocab"]) <= 1 << 16 else "<u4")
+        self.fast = tiktoken.Encoding("own", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.path, self.slow = path, None
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [self.encode_spaces(t) if len(t) >= 5000 and _LONG_SPACE.search(t) else self.fast.encode_ordinary(t)
+                for t in texts]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian ids of every text, ``dtype`` wide; none for a null."""
+        return [np.array(i, self.dtype).tobytes() for i in self.ids([t or "" for t in texts])]
+
+    def encode_spaces(self, text: str) -> list[int]:
+        """For texts with runs of white space so long that they overflow the fast library's stack."""
+        self.slow = self.slow or load_tokenizer(self.path)
+        return self.slow.encode(text, add_special_tokens=False).ids
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces.
 
@@ -23,25 +121,31 @@ class PieceEncoder:
     the ids equal those of the whole text.  ``remembered`` bounds the memory.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str, remembered: int = 1_000_000):
+        self.tokenizer = load_tokenizer(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remembered, self.known = remembered, {}
+        self.memory = Memory(self.encode_pieces, remembered)
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes()
+                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian ids of every text, ``dtype`` wide; none for a null."""
         cut = []
         for text in texts:
-            first, *rest = _CUT.split(text) if text else [""]
+            first, *rest = cut_pieces(text) if text else [""]
             cut.append([first, *[" " + p for p in rest]])
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known = self.known
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = np.array(e.ids, self.dtype).tobytes()
+        known = self.memory.recall({p for pieces in cut for p in pieces})
         return [b"".join([known[p] for p in pieces]) for pieces in cut]
+
+
+def text_encoder(path: str) -> ByteEncoder | PieceEncoder:
+    """This Python process's encoder for a vocabulary file, the fastest that gives its ids."""
+    def build():
+        try:
+            return ByteEncoder(path)
+        except ValueError:
+            return PieceEncoder(path)
+
+    return per_worker(("encoder", path), build)
