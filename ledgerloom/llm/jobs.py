@@ -22,6 +22,7 @@ from .sharding import assign_shards
 from .similarity import similar_groups
 from .token_files import read_token_files, write_token_files
 from .tokens import tokenizer_file
+from .toxicity import labelled_sample, learn_toxicity, rate_toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -105,3 +106,12 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     hashed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return rate_links(aligned.withColumn("groups_sha256", hashed).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, learned from three quarters of the labels; the rest are held out."""
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    machine = learn_toxicity(labelled_sample(docs, labels.where(~held_out), "toxic"))
+    return rate_toxicity(docs.select("doc_id", "text"), machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
