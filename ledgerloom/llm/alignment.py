@@ -10,8 +10,10 @@ links that recur over all texts show which entries of the vocabularies match.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -75,10 +77,11 @@ class PieceAligner:
     characters, so both have a cut before each such space.
     """
 
-    def __init__(self, bytes_file: str, pieces_file: str, remembered: int = 400_000):
+    def __init__(self, bytes_file: str, pieces_file: str, remembered: int = 300_000):
         import sentencepiece
 
         self.first = ByteEncoder(bytes_file)
+        self.first_sizes = {i: len(data) for i, data in self.first.token_bytes.items()}
         self.second = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
@@ -94,10 +97,10 @@ class PieceAligner:
                               strict=True):
             raw = text.encode("utf-8", "replace")
             names = [self.second_bytes[i] for i in b]
-            if b"".join(names) != raw or b"".join([self.first.token_bytes[i] for i in a]) != raw:
+            a_ends = list(accumulate([self.first_sizes[i] for i in a]))
+            if b"".join(names) != raw or a_ends[-1] != len(raw):  # byte-level tokens can't change bytes
                 found.append(None)
                 continue
-            a_ends = list(accumulate([len(self.first.token_bytes[i]) for i in a]))
             b_ends = list(accumulate(map(len, names)))
             groups = cut_groups(a_ends, b_ends)
             shown = ";".join([",".join(map(str, a[s[0]:s[1]])) + "|" + ",".join(map(str, b[s[2]:s[3]]))
@@ -153,18 +156,22 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n") == F.max("n").over(same_b))
 
 
-def rate_links(aligned: DataFrame) -> DataFrame:
+def rate_links(aligned: DataFrame, broadcast_pairs: int = 1_000_000) -> DataFrame:
     """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` in place of its pairs.
 
     ``n_best`` counts the links to a b-id's most frequent partner and
     ``count_sum`` adds up how often each link occurs in all documents.  The
-    pairs' counts are written first, so the join sends them to all tasks only
-    where the written table is small.
+    counts of at most about ``broadcast_pairs`` pairs go to all tasks at a time,
+    so links are never shuffled; more pairs take more passes over the links.
     """
     rows = stored(aligned.withColumn("_row", F.monotonically_increasing_id()))
-    rated = exploded(rows).join(stored(count_pairs(rows)), "pair").groupBy("_row").agg(
-        F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"),
-        F.sum(F.col("times") * F.col("n")).alias("count_sum"))
+    counts = stored(count_pairs(rows))
+    passes = math.ceil(counts.count() / broadcast_pairs) or 1
+    rated = [exploded(rows).join(F.broadcast(counts.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == k)), "pair")
+             .groupBy("_row").agg(F.sum("times").alias("n_links"),
+                                  F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"),
+                                  F.sum(F.col("times") * F.col("n")).alias("count_sum")) for k in range(passes)]
     added = ["n_links", "n_best", "count_sum"]
+    rated = reduce(DataFrame.union, rated).groupBy("_row").agg(*[F.sum(c).alias(c) for c in added])
     return rows.drop("pairs", "times").join(rated, "_row", "left").drop("_row").withColumns(
         {c: F.coalesce(c, F.lit(0)) for c in added})

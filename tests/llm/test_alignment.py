@@ -71,9 +71,11 @@ def test_documents_equal_a_plain_walk(spark):
         most[b] = max(most[b], n)
     expected = Counter((i, len(shown), ";".join(shown), len(links), sum(count[k] == most[k[1]] for k in links),
                         sum(count[k] for k in links)) for i, shown, links in want)
-    got = rate_links(align_tokens(docs, tokenizer_file(A), tokenizer_file(B))).collect()
-    assert Counter((r["doc_id"], r["n_groups"], r["groups"], r["n_links"], r["n_best"], r["count_sum"])
-                   for r in got) == expected
+    aligned = align_tokens(docs, tokenizer_file(A), tokenizer_file(B))
+    for at_once in (1_000_000, 40):
+        got = rate_links(aligned, at_once).collect()
+        assert Counter((r["doc_id"], r["n_groups"], r["groups"], r["n_links"], r["n_best"], r["count_sum"])
+                       for r in got) == expected
     assert all(r["n_a"] == sum(g.split("|")[0].count(",") + 1 for g in r["groups"].split(";") if g) for r in got)
 
 
