@@ -75,6 +75,17 @@ def job_enqueue(payments: DataFrame, job_messages: DataFrame, decoded: DataFrame
     return todo.select("payment_id", job_body("payment_id").alias("body"))
 
 
+def first_answers(replies: DataFrame) -> DataFrame:
+    """Per payment, its first result reply ``fr`` and how many replies came before it (``n`` in all)."""
+    first = replies.where(F.col("kind") == "result").groupBy("payment_id").agg(
+        F.min(F.struct("ts", "seq", "status", "fraud_score", "reason")).alias("fr"))
+    return replies.join(first, "payment_id", "left").groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("fr").isNull()
+                   | (F.struct("ts", "seq") < F.struct(F.col("fr.ts"), F.col("fr.seq")))).alias("before"),
+        F.first("fr", ignorenulls=True).alias("fr"))
+
+
 def settlement_rounds(job_messages: DataFrame, payments: DataFrame, processor_responses: DataFrame,
                       max_attempts: int = DEFAULT_MAX_ATTEMPTS, decoded: DataFrame | None = None,
                       classified: DataFrame | None = None) -> DataFrame:
@@ -90,13 +101,7 @@ def settlement_rounds(job_messages: DataFrame, payments: DataFrame, processor_re
     part = queued.join(_known_ids(payments), F.col("pid") == F.col("known_id"), "left_semi")
     replies = (classified if classified is not None else classify_responses(processor_responses)).join(
         part, F.col("payment_id") == F.col("pid"), "left_semi")
-    first = replies.where(F.col("kind") == "result").groupBy("payment_id").agg(
-        F.min(F.struct("ts", "seq", "status", "fraud_score", "reason")).alias("fr"))
-    counted = replies.join(first, "payment_id", "left").groupBy("payment_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("fr").isNull()
-                   | (F.struct("ts", "seq") < F.struct(F.col("fr.ts"), F.col("fr.seq")))).alias("before"),
-        F.first("fr", ignorenulls=True).alias("fr"))
+    counted = first_answers(replies)
     j = part.join(counted, F.col("pid") == F.col("payment_id"), "left")
     n = F.coalesce("n", F.lit(0))
     before = F.coalesce("before", F.lit(0))

@@ -1,7 +1,7 @@
 """Decoding of raw JSON request and reply bodies.
 
 The back office decodes bodies with rules that Spark's ``from_json`` cannot
-state exactly: field names match ignoring case, the last duplicate wins, a
+state exactly: field names match ignoring case, the last duplicate that is not null wins, a
 number must be an integer to fill an integer field (``1.0`` or ``"5"`` make
 the body undecodable), absent or null fields take zero values, and some
 bodies may carry trailing text after the object while others may not.
@@ -81,8 +81,8 @@ def decode_fields(text, fields: dict[str, str], exact: bool, decoder: json.JSOND
         if kind is None:
             continue
         if value is None:
-            values[name] = None
-        elif kind == "string":
+            continue  # a null never overwrites an earlier value
+        if kind == "string":
             if not isinstance(value, str):
                 return None
             values[name] = _clean(value)

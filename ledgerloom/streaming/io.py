@@ -93,15 +93,21 @@ def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
 
 
 def run_available(stream_df: DataFrame, process_batch, checkpoint_dir: str,
-                  output_mode: str = "append") -> None:
-    """Process everything available now, in micro-batches, then stop.
+                  output_mode: str = "append", listen_s: float = 0) -> None:
+    """Process everything available now, in micro-batches, then stop; or run for ``listen_s`` seconds.
 
     Progress is kept in ``checkpoint_dir``: a rerun after a stop resumes
     where the committed batches end.
     """
-    q = (stream_df.writeStream.outputMode(output_mode).foreachBatch(process_batch)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (stream_df.writeStream.outputMode(output_mode).foreachBatch(process_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    if listen_s:
+        q = writer.trigger(processingTime="1 second").start()
+        q.awaitTermination(listen_s)
+        q.stop()
+    else:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"stream failed: {q.exception()}")
 

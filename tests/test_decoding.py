@@ -19,6 +19,9 @@ def test_signup_decoding(spark):
         (9, '{"balance":9223372036854775807}'),
         (10, '{"balance":9223372036854775808}'),
         (11, "[]"),
+        (12, '{"email":"a@x","Email":null,"balance":3,"balance":null}'),
+        (13, '{"email":null,"EMAIL":"a@x"}'),
+        (14, '{"email":5,"email":null}'),
     ]
     df = spark.createDataFrame([(s, "2025-10-01", "public", None, b) for s, b in bodies],
                                "seq bigint, ts string, channel string, caller_id bigint, body string") \
@@ -31,6 +34,7 @@ def test_signup_decoding(spark):
     assert got[8].malformed
     assert got[9].balance == 9223372036854775807 and got[10].malformed and got[11].malformed
     assert got[2].email is None
+    assert (got[12].email, got[12].balance, got[13].email, got[14].malformed) == ("a@x", 3, "a@x", True)
 
 
 def test_payment_request_decoding(spark):
