@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.lineage import materialize
 from ..functions.ranking import rank_rows
-from ..operators import documents, intake, lifecycle, processor, queue, reports
+from ..operators import documents, intake, lifecycle, processor, queue, replay, reports
 from ..session import run_folder
 from ..sources.tables import SCHEMAS, Tables
-from .publish import publish_and_read, publish_json_lines, publish_parquet
+from .publish import publish_and_read, publish_json_lines, publish_parquet, publish_together, read_together
 
 PAYMENT_COLUMNS = [c.split()[0] for c in SCHEMAS["payments"].split(", ")]
 USER_COLUMNS = [c.split()[0] for c in SCHEMAS["users"].split(", ")]
@@ -135,6 +135,26 @@ def new_audit_rows(audit_log: DataFrame, rows: DataFrame) -> DataFrame:
                          *[c for c in AUDIT_COLUMNS if c != "id"])
 
 
+def service_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the journal rows that no earlier run into ``out_dir`` has replayed; their outcomes.
+
+    Outcomes, accounts and payments are published together.  The next run
+    starts from them, so its rows see earlier accounts and ids go on.
+    """
+    out = out_dir or run_folder(spark, "service")
+    before = read_together(spark, out, {"accounts": replay.ACCOUNTS, "payments": replay.PAYMENTS,
+                                        "progress": "last_seq bigint"})
+    journal = Tables(spark, base_dir).service_journal
+    last = before["progress"].first()
+    if last and last["last_seq"] is not None:
+        journal = journal.where(F.col("seq") > last["last_seq"])
+    done = replay.replay(journal, before["accounts"], before["payments"])
+    reached = journal.agg(F.greatest(F.max("seq"), F.lit(last and last["last_seq"]).cast("long")).alias("last_seq"))
+    path = publish_together({"outcomes": done.outcomes, "accounts": done.accounts, "payments": done.payments,
+                             "progress": reached}, out)
+    return spark.read.schema(done.outcomes.schema).parquet(f"{path}/outcomes")
+
+
 def back_office_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run intake, settlement, snapshot refresh and exports over one set of inputs.
 

@@ -68,3 +68,24 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
 def publish_and_read(df: DataFrame, table_dir: str) -> DataFrame:
     """Publish ``df`` as the table's next version and return what was written."""
     return df.sparkSession.read.schema(df.schema).parquet(publish_parquet(df, table_dir))
+
+
+def publish_together(tables: dict[str, DataFrame], root: str) -> str:
+    """Publish several tables as one version of ``root``: readers see all of them or none.
+
+    The version counts only once its own ``_SUCCESS`` exists, which is made
+    after the last table is complete.
+    """
+    path = f"{root.rstrip('/')}/version={new_version()}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    fs, record, _ = _fs(next(iter(tables.values())).sparkSession, f"{path}/_SUCCESS")
+    fs.create(record, False).close()
+    return path
+
+
+def read_together(spark: SparkSession, root: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
+    """The tables of the newest version of ``root``, or empty ones before the first."""
+    path = latest_version(spark, root)
+    return {name: spark.read.schema(schema).parquet(f"{path}/{name}") if path else spark.createDataFrame([], schema)
+            for name, schema in schemas.items()}

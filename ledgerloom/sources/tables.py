@@ -50,6 +50,10 @@ SCHEMAS: dict[str, str] = {
     "metric_samples": (
         "metric string, labels map<string,string>, ts timestamp, "
         "value double"),
+    "service_journal": (
+        "seq bigint, ts timestamp, op string, email string, role string, "
+        "balance_cents bigint, recipient_email string, amount_cents bigint, "
+        "payment_seq bigint, result string"),
     "exporter_samples": (
         "metric string, labels map<string,string>, ts timestamp, "
         "value double"),
