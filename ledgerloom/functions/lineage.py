@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ..session import checkpoint_root, run_folder
 
+# Folders that ``stored`` made in this process and that still exist.
+_folders: list[str] = []
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from it.
@@ -30,4 +35,23 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = run_folder(df.sparkSession, "tables")
     df.write.parquet(path)
+    _folders.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """``stored(build())``; then what ``build`` itself stored on the way is deleted.
+
+    For steps with large intermediate tables.  ``build`` must not hand any of
+    its tables to others, since they are gone afterwards.
+    """
+    before = set(_folders)
+    out = stored(build())
+    jvm = out.sparkSession.sparkContext._jvm
+    conf = out.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for folder in [f for f in _folders[:-1] if f not in before]:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+        _folders.remove(folder)
+    jvm.System.gc()  # Spark deletes shuffle files once nothing refers to them
+    return out
