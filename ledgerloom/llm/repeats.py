@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lineage import stored
+from ..functions.lineage import stored, stored_alone
 from ..session import shuffle_partitions
 from .arrow import append_columns, quoted
 from .language_model import BLOCK_BYTES, add_up, distinct_runs, packed_runs, unpack
@@ -129,7 +129,12 @@ def mark_repeats(docs: DataFrame, text: str = "text", length: int = 400, group_r
     body = quoted(text).cast("string")
     rows = docs.select(*[quoted(c) for c in names], F.xxhash64(body, F.octet_length(body)).alias("_doc"))
     texts = docs.select(body.alias("data"), F.xxhash64(body, F.octet_length(body)).alias("_doc")).where("data is not null")
+    spans = stored_alone(lambda: repeated_spans(texts, length, group_rows))
+    return rows.join(spans, "_doc", "left").drop("_doc")
+
 
+def repeated_spans(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
+    """``_doc`` and ``spans`` of the texts (``_doc``, ``data``) that hold repeated strings."""
     def start():
         def one(data: str) -> tuple:
             places, grams, around = anchors(data.encode(), length)
@@ -149,8 +154,7 @@ def mark_repeats(docs: DataFrame, text: str = "text", length: int = 400, group_r
     near = stored(cut_surroundings(texts.dropDuplicates(["_doc"]), doubtful, length))
     few, many = near.where(F.col("kinds") <= group_rows), near.where(F.col("kinds") > group_rows)
     spans = settled.union(compare_surroundings(few, length)).union(count_surroundings(many, length)).distinct()
-    spans = spans.groupBy("_doc").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return rows.join(spans, "_doc", "left").drop("_doc")
+    return spans.groupBy("_doc").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
 def cut_surroundings(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -302,7 +306,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400,
     if words:
         body, none = quoted(text).cast("string"), F.array().cast("array<struct<start:int,stop:int>>")
         marked = marked.withColumn("_doc", F.xxhash64(body, F.octet_length(body))).join(
-            repeated_passages(docs, text, words), "_doc", "left").withColumn("spans", F.array_sort(F.concat(
+            stored_alone(lambda: repeated_passages(docs, text, words)), "_doc", "left").withColumn("spans", F.array_sort(F.concat(
                 F.coalesce("spans", none), F.coalesce("_runs", none)))).drop("_doc", "_runs")
     return append_columns(marked, [text, "spans"],
                           "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string", start).drop("spans")

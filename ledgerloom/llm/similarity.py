@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.components import components
-from ..functions.lineage import stored
+from ..functions.lineage import stored, stored_alone
 from ..session import shuffle_partitions
 from .arrow import append_columns
 from .words import space_words
@@ -224,7 +224,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "hot")
     total = sets.agg(F.sum(F.size("keys") + F.size("hot"))).first()[0] or 0
     lists = stored(shared_keys(firsts, total))
-    found = link_lists(lists, rows, percent)
+    found = stored_alone(lambda: link_lists(lists, rows, percent))
     named = equal.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "mark", F.coalesce("component", "first").alias("component_id"))
     out = sets.select("doc_id", "n_shingles", "mark").join(named, "mark", "left")
@@ -279,7 +279,7 @@ def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
         pairs = stored(pairs)
         tried = tried.union(pairs) if turn else pairs
         links = stored(links.union(linked(pairs)))
-        found = components(links)
+        found = stored_alone(lambda: components(links))
         if last:
             return found
         named = held.drop("component").join(found, "id", "left")
