@@ -14,7 +14,7 @@ from ledgerloom.llm.line_quality import judge_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.similarity import similar_groups
-from ledgerloom.functions.lineage import stored
+from ledgerloom.functions.lineage import stored, stored_alone
 from ledgerloom.llm.tokens import tokenizer_file
 
 
@@ -23,22 +23,30 @@ def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     return docs.withColumns({"text": F.col(text), "n_chars": F.length(text).cast("long")}).select(*columns)
 
 
+def without_text(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("text", "n_chars")]
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop bad lines, and documents that are short, repetitive or mostly bad lines."""
-    # Stored first: a filter pushed into the verdict's expressions would split texts again for every word.
-    judged = stored(judge_lines(docs))
-    return with_text(judged.where("kept"), "clean_text", docs.columns)
+    def clean() -> DataFrame:
+        # Stored first: a filter pushed into the verdict's expressions would split texts again for every word.
+        judged = stored(judge_lines(docs).select(*without_text(docs), "clean_text", "kept"))
+        return with_text(judged.where("kept"), "clean_text", docs.columns)
+
+    return stored_alone(clean)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    copies = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    copies = stored_alone(lambda: similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct())
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words or 400 bytes that the documents repeat, and documents with nothing else."""
-    return with_text(remove_repeats(docs, words=51), "kept_text", docs.columns).where(F.trim("text") != "")
+    return stored_alone(lambda: with_text(
+        remove_repeats(docs, words=51), "kept_text", docs.columns).where(F.trim("text") != ""))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
