@@ -23,15 +23,11 @@ def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     return docs.withColumns({"text": F.col(text), "n_chars": F.length(text).cast("long")}).select(*columns)
 
 
-def without_text(docs: DataFrame) -> list[str]:
-    return [c for c in docs.columns if c not in ("text", "n_chars")]
-
-
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop bad lines, and documents that are short, repetitive or mostly bad lines."""
     def clean() -> DataFrame:
-        # Stored first: a filter pushed into the verdict's expressions would split texts again for every word.
-        judged = stored(judge_lines(docs).select(*without_text(docs), "clean_text", "kept"))
+        # Stored first: a filter pushed into the verdict's expressions would split texts again for every word.  So would leaving out columns.
+        judged = stored(judge_lines(docs))
         return with_text(judged.where("kept"), "clean_text", docs.columns)
 
     return stored_alone(clean)
