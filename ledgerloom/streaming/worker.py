@@ -143,6 +143,8 @@ def scoring_worker_stream(spark: SparkSession, base_dir: str, run_dir: str | Non
     run = run_dir or run_folder(spark, "scoring_worker_stream")
     streams = spark.newSession()  # the state store is this stream's own choice
     streams.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS)
+    for setting in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        streams.conf.set(setting, spark.conf.get(setting))
     jobs = read_latest(streams, f"{run}/requests")
     if jobs is None:
         jobs = publish_and_read(scoring_jobs(load_table(streams, base_dir, "payments"),
