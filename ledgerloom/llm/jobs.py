@@ -75,10 +75,12 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages and read back their captures by URL and time.
 
-    The pages carry no capture time; their ids give the order, a second apart.
+    The pages carry no capture time; their ids give the order, a second apart
+    within a span that any date format can state.
     """
     pages = table(spark, base_dir, "pages")
-    captures = archive_pages(pages, run_folder(spark, "page_archives"), F.timestamp_seconds("page_id"))
+    captured = F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 31)))
+    captures = archive_pages(pages, run_folder(spark, "page_archives"), captured)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                            "url_key", "captured")
 

@@ -124,7 +124,7 @@ def find_licenses(docs: DataFrame, text: str = "text", rare_words: int = 3,
     return rows.select(
         *[quoted(c) for c in kept],
         F.size(words).cast("long").alias("n_words"),
-        F.coalesce(F.size("_base"), F.lit(0)).cast("long").alias("n_base"),
+        F.when(F.col("_base").isNull(), 0).otherwise(F.size("_base")).cast("long").alias("n_base"),
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         joined(base).alias("base_labels"), joined(F.concat(base, more)).alias("labels"),
         F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce(

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from ledgerloom.llm.licenses import PHRASES, find_licenses
 
 
@@ -12,7 +14,17 @@ def brute(text):
             ",".join(sorted({x for _, x in places})))
 
 
-def test_phrases_and_notices(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_phrases_and_notices(spark, ansi):
+    usual = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        phrases_and_notices(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", usual)
+
+
+def phrases_and_notices(spark):
     texts = {
         None: None, 1: "", 2: "mit mit license", 3: "Under the MIT License. under the mit license!",
         4: "Apache License, Version 2.0 (or CC BY-NC) " * 3, 5: "cc by cc by nc", 6: "the apache license version",
