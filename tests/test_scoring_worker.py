@@ -78,8 +78,7 @@ def test_attempts_equal_a_plain_walk_in_any_batches(spark, tmp_path):
     write(spark, base, "job_messages", more)
     assert found(scoring_worker_stream(spark, base, run)) == walked(payments, replies, messages + more)
     left = {r["delivery_id"] for r in read_latest(spark, f"{run}/queued").collect()}
-    assert left == {k[0] for k, v in want.items() if v[2] in ("missing", "waiting")} | (
-        {100} if walked(payments, replies, more)[100, 1][2] == "waiting" else left & {100})
+    assert left == {k[0] for k, v in walked(payments, replies, messages + more).items() if v[2] in ("missing", "waiting")}
 
 
 def failing_scorer():
