@@ -32,6 +32,8 @@ from .words import space_words
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
+SKETCH_WORDS = 8
+
 
 def mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(30))) * _MIX[1]
@@ -57,29 +59,43 @@ def bucket(held: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (held & np.uint64(len(counts) - 1)).astype(np.int64)
 
 
-def keys(held: np.ndarray, counts: np.ndarray, boundary: int, percent: int, hot: float) -> tuple[np.ndarray, np.ndarray]:
-    """The index keys of a set, and those of them whose elements are all counted over ``hot`` times.
+def keys(held: np.ndarray, counts: np.ndarray, boundary: int, percent: int, hot: float) -> tuple[np.ndarray, ...]:
+    """The index keys of a set with their rests; then those whose elements are all counted over ``hot`` times.
 
-    Two sets that are alike share at least one key.
+    Two sets that are alike share at least one key.  A key's rest is how many
+    elements two sets can share if the key holds the first ones they share:
+    its own and all that come later in the order.
     """
     n = len(held)
     least = -(-percent * n // 100)
     if least == n and 100 * n // percent == n:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)  # only an equal set is like it
+        return (np.empty(0, np.uint64), np.empty(0, np.int64)) * 2  # only an equal set is like it
     count = counts[bucket(held, counts)]
     order = np.argsort(count, kind="stable")  # ties stay in order of their hashes
     order = order[:n - least + 2]
     early, often = held[order], count[order] > hot
-    out, hots = [], []
+    out, rests, hots = [], [], []
     if n <= boundary:
         i, j = np.triu_indices(len(early), 1)
         out.append(mixed(np.minimum(early[i], early[j]) * _MIX[0] + np.maximum(early[i], early[j])))
+        rests.append(n + 1 - j)
         hots.append(often[i] & often[j])
     if 100 * n > percent * boundary:
         out.append(early[:n - least + 1])
+        rests.append(n - np.arange(n - least + 1))
         hots.append(often[:n - least + 1])
-    out, hots = np.concatenate(out), np.concatenate(hots)
-    return out[~hots], out[hots]
+    out, rests, hots = np.concatenate(out), np.concatenate(rests), np.concatenate(hots)
+    return out[~hots], rests[~hots], out[hots], rests[hots]
+
+
+def sketch(held: np.ndarray) -> np.ndarray:
+    """How many elements fall on each of ``64 * SKETCH_WORDS`` bits, odd or even.
+
+    An element that only one of two sets has changes one bit, so the sets
+    differ in at least as many elements as their sketches do in bits.
+    """
+    bits = 64 * SKETCH_WORDS
+    return np.packbits(np.bincount((held >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) & 1).view(np.int64)
 
 
 def shingle_counts(docs: DataFrame, text: str, counters: int) -> np.ndarray:
@@ -138,13 +154,13 @@ def packed(rows: np.ndarray) -> bytes:
     return rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).tobytes()
 
 
-def unpacked(data: bytes, rows: int = 3) -> np.ndarray:
+def unpacked(data: bytes, rows: int = 4) -> np.ndarray:
     parts = np.frombuffer(data, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
     return np.ascontiguousarray(parts).view(np.int64)[..., 0]
 
 
 def shared_keys(sets: DataFrame, total: int) -> DataFrame:
-    """``key``, ``id`` and ``n`` of every key that several sets have; ``total`` keys at most.
+    """``key``, ``id``, ``n`` and ``rest`` of every key that several sets have; ``total`` keys at most.
 
     Keys travel packed, by the slice of hash space that they fall in.  Those in
     ``hot`` are shared for certain: they are dealt evenly and pass at once.
@@ -152,15 +168,16 @@ def shared_keys(sets: DataFrame, total: int) -> DataFrame:
     slices = max(shuffle_partitions(sets.sparkSession), math.ceil(total / 2_000_000))
 
     def flat(batch: pa.RecordBatch, column: int) -> np.ndarray:
-        """``key``, ``id`` and ``n`` for every element of an array column."""
+        """``key``, ``id``, ``n`` and ``rest`` for every element of an array column and the one after it."""
         lists = batch.column(column)
         size = np.diff(lists.offsets.to_numpy())
         return np.stack([lists.flatten().to_numpy(zero_copy_only=False),
-                         *[np.repeat(batch.column(i).to_numpy(), size) for i in (0, 1)]])
+                         *[np.repeat(batch.column(i).to_numpy(), size) for i in (0, 1)],
+                         batch.column(column + 1).flatten().to_numpy(zero_copy_only=False)])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare, often = flat(batch, 2), flat(batch, 3)
+            rare, often = flat(batch, 2), flat(batch, 4)
             rare = rare[:, np.argsort(rare[0].view(np.uint64))]
             part = ((rare[0].view(np.uint64) >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(int)
             edges = np.flatnonzero(np.diff(part, prepend=-1))
@@ -176,7 +193,7 @@ def shared_keys(sets: DataFrame, total: int) -> DataFrame:
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
-        names = ["key", "id", "n"]
+        names = ["key", "id", "n", "rest"]
         for batch in batches:
             for part, often, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if often:
@@ -190,8 +207,12 @@ def shared_keys(sets: DataFrame, total: int) -> DataFrame:
             shared = np.append(same, False) | np.append(False, same)
             yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in rows], names)
 
-    sent = sets.select("id", "n", "keys", "hot").mapInArrow(spread, "slice int, common boolean, packed binary")
-    return sent.repartition(slices, "slice").mapInArrow(repeated, "key long, id long, n long")
+    sent = sets.select("id", "n", "keys", "rests", "hot", "hot_rests").mapInArrow(spread, "slice int, common boolean, packed binary")
+    return sent.repartition(slices, "slice").mapInArrow(repeated, "key long, id long, n long, rest long")
+
+
+SET_COLUMNS = ("n_shingles long, mark binary, keys array<long>, rests array<long>, "
+               "hot array<long>, hot_rests array<long>, sketch array<long>")
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
@@ -214,28 +235,35 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         def one(text: str | None) -> tuple:
             held = shingles(text)
             mark = xxhash.xxh3_128_digest(held.tobytes()) if len(held) else None
-            return len(held), mark, *(k.view(np.int64) for k in keys(held, sent.value, boundary, percent, hot))
+            return len(held), mark, *(k.view(np.int64) for k in keys(held, sent.value, boundary, percent, hot)), sketch(held)
 
         return lambda texts: [one(t) for t in texts]
 
-    sets = stored(append_columns(rows, ["text"], "n_shingles long, mark binary, keys array<long>, hot array<long>", start).drop("text"))
+    sets = stored(append_columns(rows, ["text"], SET_COLUMNS, start).drop("text"))
     equal = stored(sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("first")))
     firsts = sets.join(equal.select(F.col("first").alias("doc_id")).where("doc_id is not null").distinct(), "doc_id", "leftsemi")
-    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "hot")
+    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "rests", "hot", "hot_rests")
     total = sets.agg(F.sum(F.size("keys") + F.size("hot"))).first()[0] or 0
     lists = stored(shared_keys(firsts, total))
-    found = stored_alone(lambda: link_lists(lists, rows, percent))
+    sketches = sets.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
+    found = stored_alone(lambda: link_lists(lists, rows, sketches, percent))
     named = equal.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "mark", F.coalesce("component", "first").alias("component_id"))
     out = sets.select("doc_id", "n_shingles", "mark").join(named, "mark", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``component`` of the sets that link with another under some key."""
+def link_lists(lists: DataFrame, rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``component`` of the sets that link with another under some key.
+
+    Two sets are compared only if what is left of both after the key's
+    elements is enough for a link, and their sketches don't differ too much.
+    So unlike documents with a common passage rarely meet.
+    """
     ids = lists.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(rows.join(ids, "doc_id", "leftsemi").dropDuplicates(["doc_id"]))
-    alike = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
+    enough = F.least("rest", "left") * (100 + percent) >= percent * (F.col("n") + F.col("m"))
+    early = F.col("rest") * (100 + percent) >= 2 * percent * F.col("n")  # holds for the smaller set of a pair
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = lru_cache(16)(shingles)  # pairs come sorted by one side
@@ -258,21 +286,29 @@ def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     held = lists.withColumn("component", F.col("id"))
     turn, before = 0, None
     while True:
-        group = held.groupBy("key", "component").agg(F.count("*").alias("c")).groupBy("key").agg(
-            F.sum("c").alias("m"), F.sum(F.col("c") * F.col("c")).alias("s"))
-        open_keys = stored(group.where("m * m > s"))
-        left = open_keys.agg(F.sum((F.col("m") * F.col("m") - F.col("s")) / 2)).first()[0] or 0
+        group = held.groupBy("key", "component").agg(F.count("*").alias("c"), F.count_if(early).alias("e")).groupBy("key").agg(
+            (F.sum("c") * F.sum("e") - F.sum(F.col("c") * F.col("e"))).alias("pairs"))
+        open_keys = stored(group.where("pairs > 0"))
+        left = open_keys.agg(F.sum("pairs")).first()[0] or 0
         held = stored(held.join(open_keys.select("key"), "key", "leftsemi"))
-        last = left <= (10 if turn else 2) * size or left == before
+        last = left <= (10 if turn else 2) * size or (turn > 0 and 2 * left > before)  # pivots join few of the rest
         if last:
-            other = held.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-            pairs = held.withColumnRenamed("id", "a").join(other, "key").where(
-                (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & alike)
+            words = [F.col("sketch")[i].alias(f"x{i}") for i in range(SKETCH_WORDS)]
+            held = held.join(sketches, "id").select("key", "id", "n", "rest", "component", *words)
+            held = held.repartition(shuffle_partitions(held.sparkSession), "key")  # few rows can make many pairs
+            differing = sum((F.bit_count(F.col(f"x{i}").bitwiseXOR(F.col(f"y{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+            near = differing * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m"))
+            smaller = held.where(early).select(
+                "key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("rest").alias("left"), F.col("component").alias("other"),
+                *[F.col(f"x{i}").alias(f"y{i}") for i in range(SKETCH_WORDS)])
+            pairs = held.withColumnRenamed("id", "a").join(smaller, "key").where(
+                (F.struct("m", "b") < F.struct("n", "a")) & (F.col("component") != F.col("other")) & enough & near)
         else:
+            # The set with the fewest elements of its own before the key is likely to be in the middle of its group.
             pivot = held.groupBy("key").agg(F.min(F.struct(
-                F.xxhash64("id", F.lit(turn)).alias("h"), F.col("id").alias("b"), F.col("n").alias("m"),
-                F.col("component").alias("other"))).alias("p")).select("key", "p.*").drop("h")
-            pairs = held.withColumnRenamed("id", "a").join(pivot, "key").where((F.col("component") != F.col("other")) & alike)
+                (F.col("n") - F.col("rest")).alias("own"), F.xxhash64("id", F.lit(turn)).alias("h"), F.col("id").alias("b"), F.col("n").alias("m"),
+                F.col("rest").alias("left"), F.col("component").alias("other"))).alias("p")).select("key", "p.*").drop("own", "h")
+            pairs = held.withColumnRenamed("id", "a").join(pivot, "key").where((F.col("component") != F.col("other")) & enough)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if turn:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -283,5 +319,5 @@ def link_lists(lists: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
         if last:
             return found
         named = held.drop("component").join(found, "id", "left")
-        held = named.withColumn("component", F.coalesce("component", "id")).select("key", "id", "n", "component")
+        held = named.withColumn("component", F.coalesce("component", "id")).select("key", "id", "n", "rest", "component")
         turn, before = turn + 1, left

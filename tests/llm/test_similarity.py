@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from ledgerloom.functions.components import components
-from ledgerloom.llm.similarity import similar_groups
+from ledgerloom.llm.similarity import similar_groups, sketch
 
 
 def brute(rows):
@@ -53,3 +55,24 @@ def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(50, 60), (7, 7)], "a long, b long")
     got = {tuple(r) for r in components(chain).collect()}
     assert got == {(i, 0) for i in range(41)} | {(50, 50), (60, 50)}
+
+
+def test_a_large_group_of_copies_far_from_each_other(spark):
+    rnd = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(220):
+        copy = list(base)
+        for _ in range(rnd.randint(1, 8)):
+            copy[rnd.randrange(150)] = f"x{rnd.randrange(10 ** 6)}"
+        rows.append((i, " ".join(copy)))
+    got = {tuple(r) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows) and 1 < len({r[2] for r in got}) < 220
+
+
+def test_sketches_differ_in_no_more_bits_than_the_sets_do_in_elements():
+    rnd = np.random.default_rng(1)
+    for shared, own in ((0, 0), (5, 1), (100, 40), (10, 3000)):
+        common, x, y = (rnd.integers(0, 2 ** 63, n).astype(np.uint64) for n in (shared, own, own))
+        changed = sketch(np.append(common, x)) ^ sketch(np.append(common, y))
+        assert np.bitwise_count(changed.view(np.uint64)).sum() <= 2 * own
