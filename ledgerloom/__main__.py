@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import back_office, jobs
+from .plans import back_office, jobs, service
 from .plans.publish import publish_parquet
 from .session import build_session
 from .streaming import jobs as stream_jobs
@@ -19,7 +19,7 @@ from .streaming import jobs as stream_jobs
 
 def job_table() -> dict:
     table = {}
-    for module in (jobs, back_office, stream_jobs):
+    for module in (jobs, service, back_office, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "base_dir"]:

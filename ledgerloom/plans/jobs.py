@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (access, accounts, intake, lifecycle, listings, processor, quality, queue, reports,
+from ..operators import (access, accounts, lifecycle, listings, processor, quality, reports,
                          telemetry, timeseries)
 from ..session import run_folder
 from ..sources.tables import Tables
@@ -45,7 +45,6 @@ def admin_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.admin_overview(t.users, t.payments)
 
 
-
 def user_recent_payments(spark: SparkSession, base_dir: str, limit=None) -> DataFrame:
     return listings.user_recent_payments(Tables(spark, base_dir).payments, limit)
 
@@ -146,74 +145,21 @@ def limit_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.limit_breaches(t.payments, t.users)
 
 
-def processor_request_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return processor.processor_requests(Tables(spark, base_dir).payments)
-
-
 def response_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     return processor.response_classification(Tables(spark, base_dir).processor_responses)
 
 
-def job_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return queue.job_decode(Tables(spark, base_dir).job_messages)
-
-
-def job_retry_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return queue.job_retry_split(t.job_messages, t.payments)
-
-
-def job_enqueue(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return queue.job_enqueue(t.payments, t.job_messages)
-
-
-def settlement_rounds(spark: SparkSession, base_dir: str,
-                      max_attempts: int = queue.DEFAULT_MAX_ATTEMPTS) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return queue.settlement_rounds(t.job_messages, t.payments, t.processor_responses, max_attempts)
-
-
 def apply_processor_results(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return lifecycle.apply_processor_results(t.payments, t.processor_responses)
 
 
-def settlement_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return lifecycle.settlement_batch(t.payments, t.processor_responses, t.staff_decisions, t.users)
-
-
-def decision_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    out = lifecycle.decision_outcomes(t.staff_decisions, t.payments, t.processor_responses, t.users)
-    return out.drop("ts")
-
-
 def banker_daily_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return lifecycle.banker_daily_decisions(
         lifecycle.decision_outcomes(t.staff_decisions, t.payments, t.processor_responses, t.users))
 
 
-def signup_request_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intake.signup_request_decode(Tables(spark, base_dir).signup_requests)
-
-
-def payment_request_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intake.payment_request_decode(Tables(spark, base_dir).payment_requests)
-
-
-def registration_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return intake.registration_intake(t.signup_requests, t.users)
-
-
-def payment_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return intake.payment_intake(t.payment_requests, t.users, t.payments)
-
-
 def series_at_step(spark: SparkSession, base_dir: str, metric: str = timeseries.HTTP_REQUESTS,
                    matchers=(), step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
     return timeseries.series_at_step(Tables(spark, base_dir).metric_samples, metric, matchers, step_s)
@@ -258,8 +204,10 @@ def metric_threshold_alerts(spark: SparkSession, base_dir: str,
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, range_start=None, range_end=None,
-                      step_s: int = timeseries.DEFAULT_STEP_S) -> DataFrame:
-    return timeseries.dashboard_refresh(Tables(spark, base_dir).metric_samples, range_start, range_end, step_s)
+                      step_s: int = timeseries.DEFAULT_STEP_S, out_dir: str | None = None) -> DataFrame:
+    """Write the series of all dashboard panels over a time range and return them."""
+    found = timeseries.dashboard_refresh(Tables(spark, base_dir).metric_samples, range_start, range_end, step_s)
+    return publish_and_read(found, out_dir or run_folder(spark, "dashboard"))
 
 
 def stale_pending_payments(spark: SparkSession, base_dir: str,

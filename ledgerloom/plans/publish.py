@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +25,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest complete version folder of a published table, or None."""
+def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """The complete version folders of a published table, oldest first."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
-        return None
-    best = None
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            if best is None or name > best:
-                best = name
-    return f"{table_dir.rstrip('/')}/{best}" if best else None
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root)
+             if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return [f"{table_dir.rstrip('/')}/{name}" for name in sorted(names) if name.startswith("version=")]
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest complete version folder of a published table, or None."""
+    versions = complete_versions(spark, table_dir)
+    return versions[-1] if versions else None
 
 
 def publish_parquet(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
@@ -70,20 +72,31 @@ def publish_and_read(df: DataFrame, table_dir: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(publish_parquet(df, table_dir))
 
 
-def publish_together(tables: dict[str, DataFrame], root: str) -> str:
+def publish_together(tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], root: str) -> str:
     """Publish several tables as one version of ``root``: readers see all of them or none.
 
     The version counts only once its own ``_SUCCESS`` exists, which is made
-    after the last table is complete.
+    after the last table is complete.  A function gets the tables written
+    before it, so that shared work is done once.
     """
     path = f"{root.rstrip('/')}/version={new_version()}"
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table if isinstance(table, DataFrame) else table(written)
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    fs, record, _ = _fs(next(iter(tables.values())).sparkSession, f"{path}/_SUCCESS")
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{path}/{name}")
+    fs, record, _ = _fs(next(iter(written.values())).sparkSession, f"{path}/_SUCCESS")
     fs.create(record, False).close()
     return path
 
 
+def read_added(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The rows that all complete versions of ``root`` hold in table ``name``."""
+    versions = complete_versions(spark, root)
+    return spark.read.schema(schema).parquet(*[f"{v}/{name}" for v in versions]) if versions \
+        else spark.createDataFrame([], schema)
+
+
 def read_together(spark: SparkSession, root: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
     """The tables of the newest version of ``root``, or empty ones before the first."""
     path = latest_version(spark, root)

@@ -3,7 +3,7 @@ import json
 import os
 import tempfile
 
-from ledgerloom.plans import back_office, jobs
+from ledgerloom.plans import back_office, service
 
 from .conftest import odd_dir, sf_dir
 
@@ -48,17 +48,17 @@ def test_payment_and_audit_documents(spark):
 def test_snapshots_append_accepted_rows(spark):
     base = sf_dir()
     users = spark.read.parquet(f"{base}/users.parquet")
-    reg = jobs.registration_intake(spark, base)
+    reg = service.registration_intake(spark, base)
     accepted = reg.where("outcome = 'accepted'").count()
     snap = back_office.users_snapshot_refresh(spark, base)
     assert snap.count() == users.count() + accepted
     assert snap.where("password_hash IS NULL OR password_hash = ''").count() == \
         users.where("password_hash IS NULL OR password_hash = ''").count()
     pays = spark.read.parquet(f"{base}/payments.parquet")
-    admitted = jobs.payment_intake(spark, base).where("outcome = 'accepted'").count()
+    admitted = service.payment_intake(spark, base).where("outcome = 'accepted'").count()
     psnap = back_office.payments_snapshot_refresh(spark, base)
     assert psnap.count() == pays.count() + admitted
-    settled = {r.id: r for r in jobs.settlement_batch(spark, base).collect()}
+    settled = {r.id: r for r in service.settlement_batch(spark, base).collect()}
     stored_max = pays.agg({"id": "max"}).collect()[0][0]
     for r in psnap.where(f"id <= {stored_max}").collect():
         assert r.status == settled[r.id].status

@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerloom.operators.processor import classify_reply
-from ledgerloom.plans import jobs
+from ledgerloom.plans import back_office, jobs, service
 
 from . import models
 from .conftest import odd_dir, sf_dir
@@ -18,7 +18,7 @@ BASES = [("sf", lambda: sf_dir()), ("odd", odd_dir)]
 def test_registration_matches_sequential_model(spark, where, base):
     base = base()
     want = models.registrations(rows(spark, base, "signup_requests"), rows(spark, base, "users"))
-    got = {r.seq: (r.outcome, r.user_id, r.email, r.role) for r in jobs.registration_intake(spark, base).collect()}
+    got = {r.seq: (r.outcome, r.user_id, r.email, r.role) for r in service.registration_intake(spark, base).collect()}
     assert got == want
 
 
@@ -28,7 +28,7 @@ def test_payment_intake_matches_sequential_model(spark, where, base):
     want = models.payment_admissions(rows(spark, base, "payment_requests"), rows(spark, base, "users"),
                                      rows(spark, base, "payments"))
     got = {r.seq: (r.outcome, r.payment_id, r.sender_id, r.recipient_id, r.amount_cents, r.payment_type)
-           for r in jobs.payment_intake(spark, base).collect()}
+           for r in service.payment_intake(spark, base).collect()}
     assert got == want
 
 
@@ -41,11 +41,11 @@ def test_settlement_matches_sequential_model(spark, where, base):
     base = base()
     state, outcomes = models.settle(rows(spark, base, "payments"), rows(spark, base, "processor_responses"),
                                     rows(spark, base, "staff_decisions"), rows(spark, base, "users"))
-    got = {r.id: _state(r) for r in jobs.settlement_batch(spark, base).collect()}
+    got = {r.id: _state(r) for r in service.settlement_batch(spark, base).collect()}
     want = {k: (v["status"], v["fraud_score"], v["approved_by"], v["rejection_reason"], v["processed_at"],
                 v["changed"]) for k, v in state.items()}
     assert got == want
-    dec = {r.seq: (r.outcome, r.reason) for r in jobs.decision_outcomes(spark, base).collect()}
+    dec = {r.seq: (r.outcome, r.reason) for r in service.decision_outcomes(spark, base).collect()}
     assert dec == outcomes
 
 
@@ -129,7 +129,7 @@ def test_job_split_and_enqueue(spark, where, base):
     base = base()
     msgs = rows(spark, base, "job_messages")
     decoded = models.job_rows(msgs)
-    got = {r.delivery_id: (r.payment_id, r.malformed) for r in jobs.job_decode(spark, base).collect()}
+    got = {r.delivery_id: (r.payment_id, r.malformed) for r in back_office.job_decode(spark, base).collect()}
     assert got == {k: (v, v is None) for k, v in decoded.items()}
     known = {p["id"] for p in rows(spark, base, "payments")}
     seen = {}
@@ -141,11 +141,11 @@ def test_job_split_and_enqueue(spark, where, base):
             continue
         seen[pid] = seen.get(pid, 0) + 1
         want[m["delivery_id"]] = (pid, "done" if pid in known else "retry", seen[pid])
-    got = {r.delivery_id: (r.payment_id, r.outcome, r.attempt) for r in jobs.job_retry_split(spark, base).collect()}
+    got = {r.delivery_id: (r.payment_id, r.outcome, r.attempt) for r in service.job_retry_split(spark, base).collect()}
     assert got == want
     named = {v for v in decoded.values() if v is not None}
     pending = {p["id"] for p in rows(spark, base, "payments") if p["status"] == "PENDING"}
-    got = {r.payment_id: r.body for r in jobs.job_enqueue(spark, base).collect()}
+    got = {r.payment_id: r.body for r in service.job_enqueue(spark, base).collect()}
     assert got == {p: '{"payment_id":%d}' % p for p in pending - named}
 
 
@@ -173,7 +173,7 @@ def test_settlement_rounds_model(spark):
                 break
         want[pid] = (attempts, final, *res)
     got = {r.payment_id: (r.attempts, r.final, r.status, r.fraud_score, r.reason)
-           for r in jobs.settlement_rounds(spark, base).collect()}
+           for r in service.settlement_rounds(spark, base).collect()}
     assert got == want
 
 
@@ -183,7 +183,7 @@ def test_request_build_matches_sql(spark, where, base):
 
     from .compare import assert_same
     base = base()
-    assert_same(jobs.processor_request_build(spark, base), processor.PROCESSOR_REQUEST_BUILD_SQL, base)
+    assert_same(service.processor_request_build(spark, base), processor.PROCESSOR_REQUEST_BUILD_SQL, base)
 
 
 def test_settlement_paths_match_model(spark):

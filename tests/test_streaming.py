@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import jobs
+from ledgerloom.plans import back_office, jobs, service
 from ledgerloom.streaming import jobs as streams
 
 from .compare import spark_rows
@@ -75,8 +75,8 @@ def test_error_rate_stream_equals_batch(spark):
 
 
 @pytest.mark.parametrize("stream,batch,table", [
-    (streams.registration_stream, jobs.registration_intake, "signup_requests"),
-    (streams.payment_intake_stream, jobs.payment_intake, "payment_requests"),
+    (streams.registration_stream, service.registration_intake, "signup_requests"),
+    (streams.payment_intake_stream, service.payment_intake, "payment_requests"),
 ])
 def test_intake_streams_across_batches_and_restart(spark, stream, batch, table):
     src = sf_dir("sf0.001")
@@ -90,8 +90,8 @@ def test_intake_streams_across_batches_and_restart(spark, stream, batch, table):
 
 def test_decision_and_settlement_streams(spark):
     src = sf_dir("sf0.001")
-    assert same(streams.decision_stream(spark, src), jobs.decision_outcomes(spark, src))
-    assert same(streams.settlement_stream(spark, src), jobs.settlement_batch(spark, src))
+    assert same(streams.decision_stream(spark, src), service.decision_outcomes(spark, src))
+    assert same(streams.settlement_stream(spark, src), service.settlement_batch(spark, src))
     dst, rest = staged(spark, src, ["staff_decisions", "processor_responses", "job_messages"], chunks=3, keep=1)
     run_d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run_s = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -99,9 +99,9 @@ def test_decision_and_settlement_streams(spark):
     streams.settlement_stream(spark, dst, run_s, max_files_per_trigger=1)
     rest()
     assert same(streams.decision_stream(spark, dst, run_d, max_files_per_trigger=1),
-                jobs.decision_outcomes(spark, src))
+                service.decision_outcomes(spark, src))
     assert same(streams.settlement_stream(spark, dst, run_s, max_files_per_trigger=1),
-                jobs.settlement_batch(spark, src))
+                service.settlement_batch(spark, src))
     audit = streams.decision_stream_audit(spark, run_d)
     assert audit.count() == audit.select("seq").distinct().count()
 
@@ -122,9 +122,9 @@ def test_stream_side_outputs(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     streams.settlement_stream(spark, src, run)
     side = streams.settlement_stream_side_outputs(spark, run)
-    malformed = jobs.job_decode(spark, src).where("malformed").count()
+    malformed = back_office.job_decode(spark, src).where("malformed").count()
     assert side["dead_letter"].count() == malformed
-    retry = jobs.job_retry_split(spark, src).where("outcome = 'retry'").count()
+    retry = service.job_retry_split(spark, src).where("outcome = 'retry'").count()
     assert side["retry"].count() == retry
-    applied = jobs.decision_outcomes(spark, src).where("outcome = 'applied'").count()
+    applied = service.decision_outcomes(spark, src).where("outcome = 'applied'").count()
     assert side["audit"].count() == applied
