@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import back_office, jobs
+from ledgerloom.plans import back_office, jobs, service
 
 from .conftest import sf_dir
 
@@ -31,7 +31,7 @@ def test_per_key_limit_runs_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in names[:first_exchange]
 
 
-BATCH_JOBS = [getattr(jobs, n) for n in (
+BATCH_JOBS = [getattr(service if hasattr(service, n) else jobs, n) for n in (
     "banker_leaderboard", "client_stats", "decision_stats", "payment_listings", "client_histories",
     "load_test_report", "processing_wait", "request_authorization", "payment_visibility",
     "constraint_violations", "audit_reconciliation", "limit_breaches", "settlement_batch",
