@@ -1,5 +1,6 @@
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,15 @@ def test_exports_write_json_lines_and_reruns_replace_them(spark, export):
         assert sorted(r.value for r in lines.collect()) == docs and docs
 
 
+def test_exported_lines_are_compressed(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = spark.range(20_000).selectExpr("concat('{\"id\":', id, ',\"status\":\"PENDING\"}') as doc")
+    path = publish.publish_json_lines(docs, out)
+    written = sum(f.stat().st_size for f in Path(path).glob("part-*"))
+    assert written < docs.selectExpr("sum(octet_length(doc) + 1)").first()[0] / 4
+    assert spark.read.text(path).exceptAll(docs).isEmpty() and spark.read.text(path).count() == 20_000
+
+
 def test_admin_overview_document(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     row = back_office.admin_overview_export(spark, odd_dir(), out_dir=out).first()
