@@ -9,7 +9,7 @@ from ledgerloom.llm.files import open_input
 from ledgerloom.llm.packing import best_fit, empty_bins, pack_documents
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.token_files import frame, read_frame, read_token_files, unpack, write_token_files
-from ledgerloom.llm.tokens import PieceEncoder, tokenizer_file
+from ledgerloom.llm.tokens import PieceEncoder, cut_pieces, tokenizer_file
 
 TEXTS = [None, "", " ", "a", "it's  two  spaces", " lead and trail ", "tab\t x\n\n y \n z", "naïve ÉCOLE x y 12 345",
          "<|endoftext|> as text", "é ﬁ ½ 漢字 кот", "\x1c a\x1d b \x85 c", "... !! ?? 'll we'll"]
@@ -29,6 +29,12 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
             assert np.frombuffer(ids, encoder.dtype).tolist() == whole(encoder.tokenizer, text), repr(text)
 
 
+def test_texts_are_cut_only_between_other_characters():
+    assert cut_pieces("a b\nc d") == ["a", "b\nc", "d"]
+    for text in ("a  b", " a", "a ", "a \nb", "a\n b", "a\u2003 b"):
+        assert cut_pieces(text) == [text]
+
+
 def documents(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(3, "a", "x"), (None, "no id", "y"), (99, "long text " * 4000, "z")]
     return spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)
