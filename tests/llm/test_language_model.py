@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm.language_model import distinct_runs, pack, score_block, score_texts, word_runs
+from ledgerloom.llm.language_model import distinct_runs, pack, score_block, score_texts, unpack, word_runs
 
 
 def brute(texts, order=3, backoff=0.4):
@@ -49,6 +49,11 @@ def test_runs_of_a_large_corpus_are_told_apart(spark):
     assert {r.n_backed_off for r in found} == {3000} and len({round(r.score, 9) for r in found}) == 1
 
 
+def test_small_counts_take_little_room():
+    counts = np.where(np.arange(80_000) % 50, 1, 3)
+    assert np.array_equal(unpack(pack(counts)), counts) and len(pack(counts)) < len(counts) / 8
+
+
 def test_a_run_is_seen_only_if_its_beginning_is():
     _, _, (_, pairs) = word_runs(["a b"], 2)
     runs, _ = distinct_runs(word_runs(["a b"], 2)[2])
