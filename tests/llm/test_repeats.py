@@ -18,6 +18,14 @@ def brute(texts, length):
         yield len(d), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(left).hexdigest()
 
 
+def test_passages_and_strings_are_joined_to_the_texts_at_once(spark):
+    text = " ".join(map(str, range(60)))
+    df = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    found = remove_repeats(df, words=51)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+    assert {r["kept_text"] for r in found.collect()} == {""}
+
+
 def test_removed_bytes_equal_comparing_every_string(spark):
     rnd = random.Random(9)
     text = lambda n: "".join(rnd.choice("abcdé \n") for _ in range(n))
