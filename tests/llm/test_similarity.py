@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from ledgerloom.functions.components import components
-from ledgerloom.llm.similarity import similar_groups, sketch
+from ledgerloom.llm.similarity import likely_rows, similar_groups, sketch
 
 
 def brute(rows):
@@ -76,3 +76,10 @@ def test_sketches_differ_in_no_more_bits_than_the_sets_do_in_elements():
         common, x, y = (rnd.integers(0, 2 ** 63, n).astype(np.uint64) for n in (shared, own, own))
         changed = sketch(np.append(common, x)) ^ sketch(np.append(common, y))
         assert np.bitwise_count(changed.view(np.uint64)).sum() <= 2 * own
+
+
+def test_texts_are_picked_for_pairs_before_they_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'t' AS text")
+    got = {r["doc_id"] for r in likely_rows(rows, spark.range(0, 20_000, 100).toDF("doc_id")).collect()}
+    assert got >= set(range(0, 20_000, 100)) and len(got) < 300
+    assert likely_rows(rows, rows.limit(0)).count() == 0
