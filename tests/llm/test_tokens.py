@@ -126,3 +126,19 @@ def test_copies_stay_together_unless_they_fill_a_shard(spark):
     assert copies["text_crc32"].nunique() == 5 and copies.groupby("text_crc32")["shard"].nunique().max() == 1
     for measure in (got.groupby("shard")["size"].sum(), got.groupby("shard").size()):
         assert len(measure) == 8 and measure.max() < 1.1 * measure.min()
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    text = "Some words\nsome, words. été.\nWords été some,.\n\nwords 3.5 ².\nσας. word's, été\nSome"
+    encoder = PieceEncoder(tokenizer_file("word_bpe_49k.json"))
+    whole, sent = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    for _ in range(2):
+        assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(sent) == len(set(sent)) and sum("été" in s for s in sent) == 1
