@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.components import components
-from ledgerloom.llm.similarity import likely_rows, similar_groups, sketch
+from ledgerloom.llm.similarity import first_sets, likely_rows, shared_keys, similar_groups, sketch
 
 
 def brute(rows):
@@ -83,3 +84,22 @@ def test_texts_are_picked_for_pairs_before_they_are_shuffled(spark):
     got = {r["doc_id"] for r in likely_rows(rows, spark.range(0, 20_000, 100).toDF("doc_id")).collect()}
     assert got >= set(range(0, 20_000, 100)) and len(got) < 300
     assert likely_rows(rows, rows.limit(0)).count() == 0
+
+
+def test_sets_without_an_equal_one_pass_without_being_looked_up(spark):
+    sets = spark.range(5_000).selectExpr("id AS doc_id", "cast(cast(if(id % 50 = 7, 7, id) AS string) AS binary) AS mark")
+    sets = sets.union(spark.createDataFrame([(None, b"none"), (9_000, None)], "doc_id long, mark binary"))
+    equal = sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    got = sorted(r["doc_id"] for r in first_sets(sets, equal).collect())
+    assert got == [i for i in range(5_000) if i == 7 or i % 50 != 7]
+    looked_up = likely_rows(sets, equal.where("rows > 1"), "mark")
+    rest = likely_rows(sets, equal.where("rows > 1"), "mark", others=True)
+    assert 100 <= looked_up.count() < 150 and looked_up.union(rest).count() == sets.count()
+
+
+def test_keys_arrive_with_their_rests_however_few_travel_together(spark):
+    far = [(k + 1) << 52 for k in range(400)]
+    rows = [(1, 500, far, [500 - k for k in range(400)], [5], [90]), (2, 450, far[7:8], [450], [], []), (3, 9, [-1], [4], [5], [8])]
+    sets = spark.createDataFrame(rows, "id long, n long, keys array<long>, rests array<long>, hot array<long>, hot_rests array<long>")
+    got = {tuple(r) for r in shared_keys(sets.repartition(3, "id"), 404).collect()}
+    assert got == {(far[7], 1, 500, 493), (far[7], 2, 450, 450), (5, 1, 500, 90), (5, 3, 9, 8)}
