@@ -142,3 +142,13 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     for _ in range(2):
         assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
     assert len(sent) == len(set(sent)) and sum("été" in s for s in sent) == 1
+
+
+def test_plain_words_are_merged_once_in_any_case():
+    text = "Word WORD word, Word. H\u0331at h\u0331at A\u030angstrom ÉTÉ İi Éa3B don't"
+    encoder = PieceEncoder(tokenizer_file("word_bpe_49k.json"))
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    for t in (text, "Some WORD some\nWord.\nwords é", "Plain Words"):
+        assert np.frombuffer(encoder.encode([t])[0], encoder.dtype).tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids
+    assert merged.count("plain") == merged.count("some") == 1
