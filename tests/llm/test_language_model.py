@@ -1,11 +1,12 @@
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm.language_model import distinct_runs, pack, score_block, score_texts, unpack, word_runs
+from ledgerloom.llm.language_model import block_runs, distinct_runs, pack, score_block, score_texts, unpack, word_runs
 
 
 def brute(texts, order=3, backoff=0.4):
@@ -62,3 +63,19 @@ def test_a_run_is_seen_only_if_its_beginning_is():
     told = pa.table({"bucket": [0], "totals": [pack(totals)]})
     got = score_block(pa.table({"doc_id": [1], "text": ["a b"]}), told, 2, 0.4).to_pylist()[0]
     assert got["n_backed_off"] == 2 and math.isclose(got["score"], math.log(0.5 / 8) + math.log(0.4) / 2)
+
+
+def test_scoring_takes_less_time_than_searching_for_every_run():
+    def seconds(work):
+        start = time.process_time()
+        return work(), time.process_time() - start
+
+    numbers = np.random.default_rng(5).integers(0, 1 << 40, (2, 1_000_000))
+    block = pa.table({"doc_id": [1, 2], "text": [" ".join(map(str, n)) for n in numbers.tolist()], "block": [0, 0]})
+    told = block_runs(block, 3, 4).select(["bucket", "counts"]).rename_columns(["bucket", "totals"])
+    (_, _, runs), hashing = seconds(lambda: word_runs(block["text"].to_pylist(), 3))
+    found, _ = distinct_runs(runs)
+    _, searching = seconds(lambda: [np.searchsorted(found, run) for run in runs])
+    scores, scoring = seconds(lambda: score_block(block, told, 3, 0.4))
+    assert scores["n_words"].to_pylist() == [1_000_000] * 2
+    assert scoring < hashing + searching
