@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 from corpus_pipeline import drop_repeats
+from ledgerloom.llm import repeats
 from ledgerloom.llm.repeats import remove_repeats
 
 
@@ -56,3 +57,18 @@ def test_the_pipeline_cuts_passages_of_51_words(spark):
     shared = " ".join(f"a{i}" for i in range(51))
     df = spark.createDataFrame([(1, f"one {shared}", 0), (2, f"two {shared}", 0)], "doc_id long, text string, n_chars long")
     assert sorted(r["text"] for r in drop_repeats(spark, df, "").collect()) == ["one ", "two "]
+
+
+def test_surroundings_that_share_little_are_cut_only_in_two(spark, monkeypatch):
+    rnd, made = random.Random(4), []
+    text = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    near = [(i, 7, 336, 0, (text(336) + "g" * 64 + text(336)).encode()) for i in range(40)]
+    df = spark.createDataFrame(near, "_doc long, gram long, at int, start int, near binary")
+    stored = repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda rows: made.append(stored(rows)) or made[-1])
+    assert repeats.count_surroundings(df, 400, 4).count() == 0
+    assert sum(rows.count() for rows in made) == 2 * len(near)
+
+
+def test_surroundings_without_an_equal_string_have_no_ranges():
+    assert repeats.equal_strings([b"a" * 9 + b"b", b"c" * 9 + b"d"], 10, [1, 1], [0, 0]) == [[], []]
